@@ -9,7 +9,7 @@ from somnus.config import DEFAULT_CONFIG, PipelineConfig
 from somnus.functions import data_era, day_of_week, sleep_score
 from somnus.operators.activity import daily_active_energy, daily_steps
 from somnus.operators.heart_rate import mask_frozen, night_heart_rate
-from somnus.operators.sleep import nightly_sleep, sleep_segments
+from somnus.operators.sleep import nightly_sleep, nightly_sleep_mixed, sleep_segments, sleep_segments_from_uploads
 
 DAY_KEY = ["subject_id", "date"]
 
@@ -59,6 +59,14 @@ def assemble_from_samples(samples: DataFrame, cfg: PipelineConfig = DEFAULT_CONF
     return assemble_daily(nightly, hr, daily_steps(samples, cfg), daily_active_energy(samples), cfg)
 
 
+def assemble_from_upload_samples(samples: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The assembled daily table from CSV-upload samples (file order is
+    upload, then line); sleep files without an end column use durations."""
+    nightly = nightly_sleep_mixed(sleep_segments_from_uploads(samples, cfg))
+    hr = mask_frozen(night_heart_rate(samples, cfg), run=cfg.frozen_run)
+    return assemble_daily(nightly, hr, daily_steps(samples, cfg), daily_active_energy(samples), cfg)
+
+
 def score_nights(df: DataFrame) -> DataFrame:
     """Add the era-specific ``sleep_score``."""
     return df.withColumn(

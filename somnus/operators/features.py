@@ -70,3 +70,22 @@ def chronological_splits(features: DataFrame, cfg: PipelineConfig = DEFAULT_CONF
         .otherwise("fit")
     )
     return df.withColumn("split", split).drop("_i", "_n")
+
+
+def request_history(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stand-in scoring requests from a subject's own history: for each row
+    with seven earlier rows, hr1..hr7 are the previous rows' night heart rate
+    (hr1 the latest) and steps, kcal and dow are that row's. The result has
+    the parsed-request layout, so the request rules validate it."""
+    w = _by_date()
+    hrs = [F.lag("hr_night_avg", i).over(w).alias(f"hr{i}") for i in range(1, cfg.n_lags + 1)]
+    df = daily.select(
+        "subject_id", "date", *hrs,
+        F.col("steps_total").cast("double").alias("steps"), F.col("active_kcal").cast("double").alias("kcal"),
+        F.col("day_of_week").cast("int").alias("dow"), F.row_number().over(w).alias("_row"),
+    ).where(F.col("_row") > cfg.n_lags).drop("_row")
+    missing = sum(F.when(F.col(f"hr{i}").isNull(), 1).otherwise(0) for i in range(1, cfg.n_lags + 1))
+    return df.select(
+        "*", F.lit(True).alias("parse_ok"), missing.cast("int").alias("hr_missing"),
+        F.col("steps").isNull().alias("steps_null"), F.col("kcal").isNull().alias("kcal_null"),
+    )

@@ -18,16 +18,34 @@ NIGHT_KEY = ("subject_id", "sleep_date")
 REPORTED_GROUPS = ("deep", "rem", "awake", "inbed", "asleep", "legacy")
 
 
-def sleep_segments(samples: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+def sleep_segments(samples: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG, extra=()) -> DataFrame:
     """Each sleep sample with its stage and the night it belongs to."""
     return samples.where(F.col("record_type") == SLEEP_ANALYSIS).select(
         "subject_id", "export_id", "record_seq", "ts_start", "ts_end",
         sleep_stage(F.col("value_raw")).alias("stage"),
         sleep_date(F.col("local_date"), F.col("local_hour"), cfg.sleep_date_cutoff_hour).alias("sleep_date"),
-        "source",
+        "source", *extra,
     )
 
 
+def sleep_segments_from_uploads(upload_samples: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sleep segments of CSV uploads; the upload stands in for the export and
+    ``has_end`` tells files with an end column from duration-only files."""
+    df = upload_samples
+    if "upload_id" in df.columns:
+        df = df.withColumnRenamed("upload_id", "export_id")
+    return sleep_segments(df, cfg, extra=("duration_sec", "has_end"))
+
+
+def nightly_sleep_mixed(segments: DataFrame) -> DataFrame:
+    """Nights from timed files by island rules, nights only duration-only
+    files cover by summed durations."""
+    timed = nightly_sleep(segments.where(F.col("has_end")))
+    untimed = nightly_sleep_from_durations(segments.where(~F.col("has_end")))
+    only_untimed = untimed.join(timed.select(*NIGHT_KEY), list(NIGHT_KEY), "left_anti")
+    return timed.unionByName(only_untimed)
+
+
 def merge_intervals(df: DataFrame, by: list[str], start: str = "ts_start", end: str = "ts_end") -> DataFrame:
     """Union of intervals per ``by`` as disjoint islands.
 
@@ -164,8 +182,8 @@ def bed_and_wake_times(segments: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG
         F.min("island_start").alias("s"), F.max("island_end").alias("e"), F.count(F.lit(1)).alias("n")
     )
     w = Window.partitionBy(*NIGHT_KEY)
-    has_asleep = F.max((F.col("stage_group") == "asleep").cast("int")).over(w) == 1
-    per = per.where((F.col("stage_group") == "asleep") | ~has_asleep)
+    per = per.withColumn("_has_asleep", F.max((F.col("stage_group") == "asleep").cast("int")).over(w) == 1)
+    per = per.where((F.col("stage_group") == "asleep") | ~F.col("_has_asleep"))
     return per.select(
         *NIGHT_KEY,
         local_wall_clock(F.col("s"), cfg.timezone).alias("onset"),

@@ -16,7 +16,7 @@ _RECOMMENDED = {
 
 
 def build_session(master: str | None = None, app_name: str = "somnus", shuffle_partitions: int | None = None,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster, leave ``master`` unset and let spark-submit supply it.
@@ -26,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "somnus", shuffle_p
         b = b.master(master)
     for k, v in _RECOMMENDED.items():
         b = b.config(k, v)
+    if driver_memory:
+        b = b.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
