@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from somnus.config import DEFAULT_CONFIG, REGRESSION_FEATURES, PipelineConfig
 from somnus.models.metrics import regression_metrics
+from somnus.session import storage_root
 
 
 def chronological_train_flag(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -29,7 +30,13 @@ def fit_score_regressor(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,
     df = chronological_train_flag(daily, cfg).dropna(subset=["sleep_score", *REGRESSION_FEATURES])
     df = df.select("subject_id", "date", "is_train", F.col("sleep_score").cast("double"),
                    *[F.col(c).cast("double").alias(c) for c in REGRESSION_FEATURES], *keep)
-    df = df.persist()
+    # Boosting runs one small job per tree level: a partition per ~200k rows
+    # keeps tasks busy at scale without scheduling idle tasks on small data.
+    n = df.count()
+    df = df.repartition(max(1, n // 200_000)).persist()
+    # Tree boosting checkpoints its running predictions; without a checkpoint
+    # folder the lineage grows with every tree.
+    storage_root(df.sparkSession)
     assembler = VectorAssembler(inputCols=list(REGRESSION_FEATURES), outputCol="_features")
     gbt = GBTRegressor(featuresCol="_features", labelCol="sleep_score", maxIter=cfg.gbt_trees,
                        maxDepth=cfg.gbt_depth, stepSize=cfg.gbt_step, seed=cfg.gbt_seed,
@@ -39,21 +46,33 @@ def fit_score_regressor(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,
     return model, df, test
 
 
-def score_regression_check(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    _, df, test = fit_score_regressor(daily, cfg)
+def with_imputed_flag(daily: DataFrame) -> DataFrame:
+    """``imputed``: night heart rate equals the subject's median at two
+    decimals, the value the daily build fills gaps with."""
+    med = daily.groupBy("subject_id").agg(F.median("hr_night_avg").alias("_med"))
+    d = daily.join(med, "subject_id", "left")
+    return d.withColumn(
+        "imputed", F.coalesce(F.round("hr_night_avg", 2) == F.round("_med", 2), F.lit(False))
+    ).drop("_med")
+
+
+def regression_run(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG):
+    """Fit once; return (test predictions with the imputed flag, one-row counts)."""
+    _, df, test = fit_score_regressor(with_imputed_flag(daily), cfg, keep=("imputed",))
     counts = df.agg(F.count_if(F.col("is_train")).alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test"))
-    m = regression_metrics(test, "sleep_score")
+    preds = test.select("subject_id", "date", "sleep_score", "prediction", "imputed")
+    return preds, counts
+
+
+def regression_summary(predictions: DataFrame, counts: DataFrame) -> DataFrame:
+    """MAE, RMSE and R^2 on the test rows with the train and test counts."""
+    m = regression_metrics(predictions, "sleep_score")
     return m.join(counts, how="inner").select("mae", "rmse", "r2", F.col("n_train").cast("bigint"),
                                              F.col("n_test").cast("bigint"))
 
 
-def error_by_imputation(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Test MAE for days whose night heart rate equals the subject's median at
-    two decimals (the value imputation fills in) and for the other days."""
-    med = daily.groupBy("subject_id").agg(F.median("hr_night_avg").alias("_med"))
-    d = daily.join(med, "subject_id", "left")
-    d = d.withColumn("imputed", F.coalesce(F.round("hr_night_avg", 2) == F.round("_med", 2), F.lit(False)))
-    _, _, test = fit_score_regressor(d, cfg, keep=("imputed",))
-    return test.groupBy("imputed").agg(
+def error_by_imputation(predictions: DataFrame) -> DataFrame:
+    """Test MAE for imputed-looking days and for the other days."""
+    return predictions.groupBy("imputed").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("prediction") - F.col("sleep_score"))).alias("mae")
     )

@@ -315,11 +315,26 @@ def model_info(spark, root):
 
 
 def score_regression_check(spark, root):
-    return regression.score_regression_check(_daily(spark, root))
+    """Fit the score regressor, store its test predictions and report the error."""
+    path = run_dir(spark, root, "score_regression")
+    preds, counts = regression.regression_run(_daily(spark, root))
+    preds.write.mode("overwrite").parquet(os.path.join(path, "predictions"))
+    counts.write.mode("overwrite").parquet(os.path.join(path, "counts"))
+    return regression.regression_summary(
+        spark.read.parquet(os.path.join(path, "predictions")), spark.read.parquet(os.path.join(path, "counts"))
+    )
 
 
 def error_by_imputation(spark, root):
-    return regression.error_by_imputation(_daily(spark, root))
+    """Split the stored regressor's test error by the imputed flag (fitting
+    the regressor first when no stored predictions exist)."""
+    path = os.path.join(run_dir(spark, root, "score_regression"), "predictions")
+    try:
+        preds = spark.read.parquet(path)
+    except Exception:
+        score_regression_check(spark, root).collect()
+        preds = spark.read.parquet(path)
+    return regression.error_by_imputation(preds)
 
 
 def personal_classifiers(spark, root):

@@ -1,0 +1,418 @@
+"""DuckDB SQL stating what the deterministic queries return.
+
+Each constant is a complete query over the input tables registered as views
+under their names (health_records, exports, subjects, score_requests,
+uploads, upload_lines). The tests run it next to the Spark query and compare
+the results; the SQL is written from the definitions, not from the Spark
+plans, and uses a block-level formulation of the pruning plan.
+"""
+
+# Shared common table expressions --------------------------------------------
+
+_TS = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}"
+_NUM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+
+SAMPLES_CTE = rf"""
+parsed AS (
+  SELECT subject_id, record_type, export_id, record_seq, record_id,
+         CASE WHEN regexp_full_match(start_date, '{_TS}')
+              THEN epoch(try_strptime(start_date, '%Y-%m-%d %H:%M:%S %z')) END AS ts_start,
+         CASE WHEN regexp_full_match(end_date, '{_TS}')
+              THEN epoch(try_strptime(end_date, '%Y-%m-%d %H:%M:%S %z')) END AS ts_end,
+         value AS value_raw, unit, source_name AS source, device
+  FROM health_records
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY subject_id, record_type, source, ts_start, ts_end, value_raw
+      ORDER BY export_id, record_seq) AS rn
+  FROM parsed WHERE ts_start IS NOT NULL
+),
+samples AS (
+  SELECT subject_id, record_type, export_id, record_seq, ts_start, ts_end,
+         ts_end - ts_start AS duration_sec, value_raw,
+         CASE WHEN regexp_full_match(regexp_replace(value_raw, '^\s+|\s+$', '', 'g'), '{_NUM}')
+              THEN TRY_CAST(regexp_replace(value_raw, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS value_num,
+         unit, source, device,
+         CAST(timezone('Europe/Prague', to_timestamp(ts_start)) AS DATE) AS local_date,
+         CAST(hour(timezone('Europe/Prague', to_timestamp(ts_start))) AS INTEGER) AS local_hour
+  FROM ranked WHERE rn = 1
+)"""
+
+SEGMENTS_CTE = SAMPLES_CTE + r""",
+segments AS (
+  SELECT subject_id, export_id, record_seq, ts_start, ts_end, source,
+         CASE WHEN value_raw IS NULL THEN 'unknown'
+              WHEN contains(v, 'deep') OR v = '3' THEN 'deep'
+              WHEN contains(v, 'rem') OR v = '4' THEN 'rem'
+              WHEN contains(v, 'core') OR contains(v, 'unspecified') OR v IN ('1', '2') THEN 'core'
+              WHEN ends_with(v, 'asleep') THEN 'legacy'
+              WHEN contains(v, 'inbed') OR v = '0' THEN 'inbed'
+              WHEN contains(v, 'awake') THEN 'awake'
+              ELSE 'unknown' END AS stage,
+         CASE WHEN local_hour < 12 THEN local_date - INTERVAL 1 DAY ELSE local_date END::DATE AS sleep_date
+  FROM (SELECT *, lower(regexp_replace(value_raw, '^\s+|\s+$', '', 'g')) AS v FROM samples
+        WHERE record_type = 'HKCategoryTypeIdentifierSleepAnalysis')
+),
+grouped AS (
+  SELECT subject_id, sleep_date, ts_start, ts_end, unnest(CASE stage
+      WHEN 'deep' THEN ['deep', 'asleep'] WHEN 'rem' THEN ['rem', 'asleep'] WHEN 'core' THEN ['core', 'asleep']
+      WHEN 'legacy' THEN ['legacy'] WHEN 'inbed' THEN ['inbed'] WHEN 'awake' THEN ['awake']
+      ELSE []::VARCHAR[] END) AS stage_group
+  FROM segments WHERE ts_start IS NOT NULL AND ts_end IS NOT NULL AND ts_end >= ts_start
+),
+flagged AS (
+  SELECT *, CASE WHEN ts_start > max(ts_end) OVER (PARTITION BY subject_id, sleep_date, stage_group
+                 ORDER BY ts_start, ts_end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 OR row_number() OVER (PARTITION BY subject_id, sleep_date, stage_group ORDER BY ts_start, ts_end) = 1
+            THEN 1 ELSE 0 END AS opens
+  FROM grouped
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY subject_id, sleep_date, stage_group ORDER BY ts_start, ts_end
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
+  FROM flagged
+),
+islands AS (
+  SELECT subject_id, sleep_date, stage_group, min(ts_start) AS island_start, max(ts_end) AS island_end,
+         (max(ts_end) - min(ts_start)) / 60.0 AS minutes, count(*) AS n_segments
+  FROM numbered GROUP BY subject_id, sleep_date, stage_group, island
+),
+group_minutes AS (
+  SELECT subject_id, sleep_date,
+         sum(minutes) FILTER (WHERE stage_group = 'asleep') AS asleep_min,
+         count(*) FILTER (WHERE stage_group = 'asleep') AS asleep_n,
+         sum(minutes) FILTER (WHERE stage_group = 'legacy') AS legacy_min,
+         sum(minutes) FILTER (WHERE stage_group = 'deep') AS deep_min,
+         sum(minutes) FILTER (WHERE stage_group = 'rem') AS rem_min
+  FROM islands GROUP BY subject_id, sleep_date
+),
+nightly AS (
+  SELECT s.subject_id, s.sleep_date,
+         CASE WHEN coalesce(g.asleep_n, 0) > 0 THEN g.asleep_min ELSE coalesce(g.legacy_min, 0) END AS sleep_total_min,
+         coalesce(g.deep_min, 0) AS sleep_deep_min, coalesce(g.rem_min, 0) AS sleep_rem_min,
+         s.sleep_awakenings
+  FROM (SELECT subject_id, sleep_date, count(*) FILTER (WHERE stage = 'awake') AS sleep_awakenings
+        FROM segments GROUP BY subject_id, sleep_date) s
+  LEFT JOIN group_minutes g USING (subject_id, sleep_date)
+)"""
+
+DAILY_PARTS_CTE = SEGMENTS_CTE + r""",
+hr_daily AS (
+  SELECT subject_id, local_date AS date,
+         count(*) FILTER (WHERE local_hour >= 22 OR local_hour < 6) AS n_night,
+         CASE WHEN count(*) FILTER (WHERE local_hour >= 22 OR local_hour < 6) >= 3
+              THEN avg(CAST(value_num AS DECIMAL(24, 10))) FILTER (WHERE local_hour >= 22 OR local_hour < 6) END
+              AS hr_night_avg
+  FROM samples WHERE record_type = 'HKQuantityTypeIdentifierHeartRate' AND value_num IS NOT NULL AND value_num <= 220
+  GROUP BY subject_id, local_date
+),
+hr_frozen AS (
+  SELECT *, hr_night_avg IS NOT NULL
+         AND coalesce(hr_night_avg = lag(hr_night_avg, 1) OVER w, false)
+         AND coalesce(hr_night_avg = lag(hr_night_avg, 2) OVER w, false)
+         AND coalesce(hr_night_avg = lag(hr_night_avg, 3) OVER w, false)
+         AND coalesce(hr_night_avg = lag(hr_night_avg, 4) OVER w, false) AS frozen
+  FROM hr_daily WINDOW w AS (PARTITION BY subject_id ORDER BY date)
+),
+step_rows AS (
+  SELECT *, row_number() OVER (PARTITION BY subject_id, local_date ORDER BY export_id, record_seq) AS pos
+  FROM samples WHERE record_type = 'HKQuantityTypeIdentifierStepCount' AND value_num IS NOT NULL
+),
+step_pref AS (
+  SELECT subject_id, local_date, arg_min(source, pos) AS pref
+  FROM step_rows WHERE contains(lower(source), 'watch') GROUP BY subject_id, local_date
+),
+steps_daily AS (
+  SELECT r.subject_id, r.local_date AS date, sum(r.value_num) AS steps_total, p.pref AS source
+  FROM step_rows r LEFT JOIN step_pref p USING (subject_id, local_date)
+  WHERE p.pref IS NULL OR r.source = p.pref
+  GROUP BY r.subject_id, r.local_date, p.pref
+),
+energy_daily AS (
+  SELECT subject_id, local_date AS date, sum(value_num) AS active_kcal, count(*) AS n_samples
+  FROM samples WHERE record_type = 'HKQuantityTypeIdentifierActiveEnergyBurned' AND value_num IS NOT NULL
+  GROUP BY subject_id, local_date
+),
+assembled AS (
+  SELECT n.subject_id, n.sleep_date AS date, n.sleep_total_min,
+         CASE WHEN h.frozen THEN NULL ELSE h.hr_night_avg END AS hr_night_avg,
+         s.steps_total, e.active_kcal, n.sleep_deep_min, n.sleep_rem_min,
+         CASE WHEN n.sleep_date >= DATE '2022-12-01' THEN n.sleep_awakenings ELSE 0 END AS sleep_awakenings,
+         CASE WHEN n.sleep_date >= DATE '2022-12-01' THEN 1 ELSE 0 END AS data_era,
+         CAST(isodow(n.sleep_date) - 1 AS INTEGER) AS day_of_week,
+         CAST(month(n.sleep_date) AS INTEGER) AS month
+  FROM nightly n
+  LEFT JOIN hr_frozen h ON h.subject_id = n.subject_id AND h.date = n.sleep_date
+  LEFT JOIN steps_daily s ON s.subject_id = n.subject_id AND s.date = n.sleep_date
+  LEFT JOIN energy_daily e ON e.subject_id = n.subject_id AND e.date = n.sleep_date
+),
+plausible AS (
+  SELECT * FROM assembled WHERE sleep_total_min BETWEEN 180 AND 840 AND active_kcal > 0
+),
+steps_filled AS (
+  SELECT * REPLACE (coalesce(steps_total, median(steps_total) OVER (PARTITION BY subject_id)) AS steps_total)
+  FROM plausible
+),
+runs AS (
+  SELECT *, sum(chg) OVER (PARTITION BY subject_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS run
+  FROM (SELECT *, CASE WHEN (hr_night_avg IS NULL) IS DISTINCT FROM
+                            (lag(hr_night_avg IS NULL) OVER (PARTITION BY subject_id ORDER BY date))
+                       THEN 1 ELSE 0 END AS chg
+        FROM steps_filled)
+),
+blocks AS (
+  SELECT subject_id, run, min(date) AS first_date, max(date) AS last_date, count(*) AS length
+  FROM runs WHERE hr_night_avg IS NULL GROUP BY subject_id, run
+),
+budgets AS (
+  SELECT subject_id, greatest(0, least(count(*) FILTER (WHERE hr_night_avg IS NULL), count(*) - {min_days}))
+         AS budget
+  FROM steps_filled GROUP BY subject_id
+),
+ranked_blocks AS (
+  SELECT b.*, u.budget,
+         row_number() OVER (PARTITION BY b.subject_id ORDER BY length DESC, first_date) AS rank,
+         coalesce(sum(length) OVER (PARTITION BY b.subject_id ORDER BY length DESC, first_date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM blocks b JOIN budgets u USING (subject_id)
+),
+plan AS (
+  SELECT *, greatest(0, least(length, budget - before)) AS take,
+         floor((length - greatest(0, least(length, budget - before))) / 2) AS skip
+  FROM ranked_blocks
+),
+block_rows AS (
+  SELECT r.subject_id, r.date, p.first_date, p.length, p.take, p.skip,
+         row_number() OVER (PARTITION BY r.subject_id, r.run ORDER BY r.date) - 1 AS pos
+  FROM runs r JOIN plan p ON p.subject_id = r.subject_id AND p.run = r.run
+  WHERE r.hr_night_avg IS NULL
+),
+removed AS (
+  SELECT subject_id, date, first_date FROM block_rows WHERE take > 0 AND pos >= skip AND pos < skip + take
+),
+pruned AS (
+  SELECT s.* FROM steps_filled s ANTI JOIN removed r USING (subject_id, date)
+),
+hr_filled AS (
+  SELECT * REPLACE (coalesce(hr_night_avg, median(hr_night_avg) OVER (PARTITION BY subject_id)) AS hr_night_avg),
+         hr_night_avg IS NULL AS hr_imputed
+  FROM pruned
+),
+scored AS (
+  SELECT *, CASE WHEN sleep_total_min IS NULL OR hr_night_avg IS NULL THEN NULL ELSE round_even(least(100.0, greatest(0.0,
+      CASE WHEN data_era = 0 THEN
+        greatest(0.0, 55.0 - abs(sleep_total_min / 60.0 - 7.5) * 15.0)
+        + greatest(0.0, 45.0 - greatest(0.0, hr_night_avg - 55.0) * 1.5)
+      ELSE
+        greatest(0.0, 35.0 - abs(sleep_total_min / 60.0 - 7.5) * 10.0)
+        + greatest(0.0, 20.0 - greatest(0.0, hr_night_avg - 55.0) * 0.7)
+        + CASE WHEN sleep_total_min > 0 THEN least(20.0, sleep_deep_min / sleep_total_min * 100.0) ELSE 0 END
+        + CASE WHEN sleep_total_min > 0 THEN least(15.0, sleep_rem_min / sleep_total_min * 75.0) ELSE 0 END
+        + greatest(0.0, 10.0 - sleep_awakenings * 1.2)
+      END)), 2) END AS sleep_score
+  FROM hr_filled
+),
+daily AS (
+  SELECT subject_id, date, sleep_score, sleep_total_min, hr_night_avg, steps_total, active_kcal,
+         sleep_deep_min, sleep_rem_min, sleep_awakenings, data_era, day_of_week, month
+  FROM scored
+)"""
+
+
+def _daily_cte(min_days: int = 1500) -> str:
+    return DAILY_PARTS_CTE.replace("{min_days}", str(min_days))
+
+
+# Record-level queries -------------------------------------------------------
+
+RECORD_TIMES_SQL = rf"""
+WITH one AS (SELECT * FROM health_records QUALIFY row_number() OVER (PARTITION BY record_id) = 1),
+t AS (
+  SELECT record_id,
+         CASE WHEN regexp_full_match(start_date, '{_TS}')
+              THEN epoch(try_strptime(start_date, '%Y-%m-%d %H:%M:%S %z')) END AS ts_start,
+         CASE WHEN regexp_full_match(end_date, '{_TS}')
+              THEN epoch(try_strptime(end_date, '%Y-%m-%d %H:%M:%S %z')) END AS ts_end
+  FROM one
+)
+SELECT record_id, ts_start, ts_end, timezone('Europe/Prague', to_timestamp(ts_start)) AS local_start,
+       CAST(timezone('Europe/Prague', to_timestamp(ts_start)) AS DATE) AS local_date,
+       CAST(hour(timezone('Europe/Prague', to_timestamp(ts_start))) AS INTEGER) AS local_hour,
+       ts_start IS NOT NULL AS start_valid
+FROM t
+"""
+
+INVALID_RECORDS_SQL = rf"""
+WITH one AS (SELECT * FROM health_records QUALIFY row_number() OVER (PARTITION BY record_id) = 1),
+t AS (
+  SELECT *, CASE WHEN regexp_full_match(start_date, '{_TS}')
+                 THEN epoch(try_strptime(start_date, '%Y-%m-%d %H:%M:%S %z')) END AS s,
+            CASE WHEN regexp_full_match(end_date, '{_TS}')
+                 THEN epoch(try_strptime(end_date, '%Y-%m-%d %H:%M:%S %z')) END AS e
+  FROM one
+)
+SELECT record_id, subject_id, export_id, record_type, start_date, end_date,
+       CASE WHEN s IS NULL THEN 'bad_start'
+            WHEN end_date IS NOT NULL AND e IS NULL THEN 'bad_end'
+            ELSE 'end_before_start' END AS reason
+FROM t WHERE s IS NULL OR (end_date IS NOT NULL AND e IS NULL) OR e < s
+"""
+
+EXTRACT_SAMPLES_SQL = "WITH " + SAMPLES_CTE + "\nSELECT * FROM samples"
+
+SLEEP_SEGMENTS_SQL = "WITH " + SEGMENTS_CTE + """
+SELECT subject_id, export_id, record_seq, ts_start, ts_end, stage, sleep_date, source FROM segments"""
+
+SLEEP_INTERVAL_ISLANDS_SQL = "WITH " + SEGMENTS_CTE + """
+SELECT * FROM islands WHERE stage_group <> 'core'"""
+
+NIGHTLY_SLEEP_SQL = "WITH " + SEGMENTS_CTE + "\nSELECT * FROM nightly"
+
+DAILY_STEPS_SQL = "WITH " + _daily_cte() + "\nSELECT subject_id, date, steps_total, source FROM steps_daily"
+
+DAILY_ACTIVE_ENERGY_SQL = "WITH " + _daily_cte() + "\nSELECT * FROM energy_daily"
+
+NIGHT_HEART_RATE_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, date, n_night, CAST(hr_night_avg AS DOUBLE) AS hr_night_avg FROM hr_daily"""
+
+FROZEN_HEART_RATE_DAYS_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, date, CAST(hr_night_avg AS DOUBLE) AS hr_night_avg FROM hr_frozen WHERE frozen"""
+
+ASSEMBLE_DAILY_SQL = "WITH " + _daily_cte() + "\nSELECT * FROM assembled"
+
+MISSING_HR_BLOCKS_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, first_date, last_date, length, CAST(rank AS INTEGER) AS rank FROM ranked_blocks"""
+
+HR_PRUNING_PLAN_SQL = "WITH " + _daily_cte() + """
+SELECT p.subject_id, p.first_date, p.length, p.take, min(r.date) AS removed_first, max(r.date) AS removed_last
+FROM plan p JOIN removed r ON r.subject_id = p.subject_id AND r.first_date = p.first_date
+WHERE p.take > 0 GROUP BY p.subject_id, p.first_date, p.length, p.take"""
+
+HR_IMPUTATION_COUNTS_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, count(*) AS n_days, count(*) FILTER (WHERE hr_night_avg IS NULL) AS n_imputed,
+       median(hr_night_avg) AS fill_value
+FROM pruned GROUP BY subject_id"""
+
+BUILD_DAILY_TABLE_SQL = "WITH " + _daily_cte() + "\nSELECT * FROM daily"
+
+NIGHT_SCORES_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, date, data_era, sleep_score FROM (
+  SELECT a.subject_id, a.date, a.data_era,
+    CASE WHEN a.sleep_total_min IS NULL OR a.hr_night_avg IS NULL THEN NULL ELSE round_even(least(100.0, greatest(0.0,
+      CASE WHEN a.data_era = 0 THEN
+        greatest(0.0, 55.0 - abs(a.sleep_total_min / 60.0 - 7.5) * 15.0)
+        + greatest(0.0, 45.0 - greatest(0.0, a.hr_night_avg - 55.0) * 1.5)
+      ELSE
+        greatest(0.0, 35.0 - abs(a.sleep_total_min / 60.0 - 7.5) * 10.0)
+        + greatest(0.0, 20.0 - greatest(0.0, a.hr_night_avg - 55.0) * 0.7)
+        + CASE WHEN a.sleep_total_min > 0 THEN least(20.0, a.sleep_deep_min / a.sleep_total_min * 100.0) ELSE 0 END
+        + CASE WHEN a.sleep_total_min > 0 THEN least(15.0, a.sleep_rem_min / a.sleep_total_min * 75.0) ELSE 0 END
+        + greatest(0.0, 10.0 - a.sleep_awakenings * 1.2)
+      END)), 2) END AS sleep_score
+  FROM assembled a)"""
+
+SUBJECT_MEDIANS_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, median(sleep_score) AS sleep_score, median(sleep_total_min) AS sleep_total_min,
+       median(hr_night_avg) AS hr_night_avg, median(steps_total) AS steps_total, median(active_kcal) AS active_kcal
+FROM daily GROUP BY subject_id"""
+
+WEEKDAY_PROFILE_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, day_of_week, count(*) AS n_days, avg(sleep_score) AS mean_score,
+       avg(sleep_total_min) AS mean_sleep_min, avg(hr_night_avg) AS mean_hr, avg(steps_total) AS mean_steps
+FROM daily GROUP BY subject_id, day_of_week"""
+
+GOOD_NIGHT_LABELS_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, date, sleep_score, boundary,
+       CAST(coalesce(sleep_score > boundary, false) AS INTEGER) AS good_night
+FROM (SELECT *, median(sleep_score) OVER (PARTITION BY subject_id) AS boundary FROM daily)"""
+
+SCORE_TIMELINE_SQL = "WITH " + _daily_cte() + "\nSELECT subject_id, date, sleep_score, data_era FROM daily"
+
+SLEEP_STAGE_CODES_SQL = r"""
+SELECT value AS value_raw,
+       CASE WHEN value IS NULL THEN 'unknown'
+            WHEN contains(v, 'deep') OR v = '3' THEN 'deep'
+            WHEN contains(v, 'rem') OR v = '4' THEN 'rem'
+            WHEN contains(v, 'core') OR contains(v, 'unspecified') OR v IN ('1', '2') THEN 'core'
+            WHEN ends_with(v, 'asleep') THEN 'legacy'
+            WHEN contains(v, 'inbed') OR v = '0' THEN 'inbed'
+            WHEN contains(v, 'awake') THEN 'awake'
+            ELSE 'unknown' END AS stage,
+       count(DISTINCT record_id) AS n_records
+FROM (SELECT *, lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) AS v FROM health_records
+      WHERE record_type = 'HKCategoryTypeIdentifierSleepAnalysis')
+GROUP BY value, v
+"""
+
+VALIDATE_REQUESTS_SQL = r"""
+WITH one AS (SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+j AS (SELECT request_id, subject_id,
+             coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok,
+             CASE WHEN json_valid(body) THEN body END AS b FROM one),
+f AS (
+  SELECT request_id, subject_id, ok, b,
+         list_transform(['hr1','hr2','hr3','hr4','hr5','hr6','hr7','steps','kcal','dow'],
+           lambda k: CASE WHEN NOT ok THEN NULL
+                     WHEN json_type(b, '$.' || k) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                       THEN json_extract_string(b, '$.' || k)::DOUBLE
+                     WHEN json_type(b, '$.' || k) = 'VARCHAR'
+                          AND regexp_full_match(trim(json_extract_string(b, '$.' || k)),
+                                                '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                       THEN trim(json_extract_string(b, '$.' || k))::DOUBLE
+                END) AS v,
+         list_transform(['steps', 'kcal'], lambda k: ok AND json_type(b, '$.' || k) = 'NULL') AS nulls,
+         list_transform(['steps', 'kcal'], lambda k: ok AND json_type(b, '$.' || k) IS NULL) AS absent,
+         CASE WHEN NOT ok THEN NULL
+              WHEN json_type(b, '$.dow') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(b, '$.dow')::DOUBLE
+              WHEN json_type(b, '$.dow') = 'DOUBLE' AND json_extract_string(b, '$.dow')::DOUBLE
+                   = floor(json_extract_string(b, '$.dow')::DOUBLE) THEN json_extract_string(b, '$.dow')::DOUBLE
+              WHEN json_type(b, '$.dow') = 'VARCHAR'
+                   AND regexp_full_match(trim(json_extract_string(b, '$.dow')), '[+-]?\d+')
+                THEN trim(json_extract_string(b, '$.dow'))::DOUBLE END AS dow
+  FROM j
+),
+g AS (
+  SELECT request_id, subject_id, ok, dow, nulls,
+         v[1:7] AS hrs,
+         CASE WHEN absent[1] THEN 0.0 ELSE v[8] END AS steps,
+         CASE WHEN absent[2] THEN 0.0 ELSE v[9] END AS kcal
+  FROM f
+)
+SELECT request_id, subject_id,
+       CASE WHEN NOT ok OR list_count(hrs) < 7 OR dow IS NULL OR nulls[1] OR nulls[2] THEN 'invalid_input'
+            WHEN list_bool_or(list_transform(hrs, lambda x: x < 30 OR x > 130)) THEN 'hr_out_of_range'
+            WHEN steps < 0 OR steps > 80000 THEN 'steps_out_of_range'
+            WHEN kcal < 0 OR kcal > 5000 THEN 'kcal_out_of_range' END AS error_code,
+       CASE WHEN NOT ok OR list_count(hrs) < 7 OR dow IS NULL OR nulls[1] OR nulls[2] THEN NULL
+            WHEN list_bool_or(list_transform(hrs, lambda x: x < 30 OR x > 130))
+              THEN 'hr' || list_position(list_transform(hrs, lambda x: x < 30 OR x > 130), true)
+            WHEN steps < 0 OR steps > 80000 THEN 'steps'
+            WHEN kcal < 0 OR kcal > 5000 THEN 'kcal' END AS error_field
+FROM g
+"""
+
+ORACLES = {
+    "record_times": RECORD_TIMES_SQL,
+    "invalid_records": INVALID_RECORDS_SQL,
+    "extract_samples": EXTRACT_SAMPLES_SQL,
+    "sleep_stage_codes": SLEEP_STAGE_CODES_SQL,
+    "sleep_segments": SLEEP_SEGMENTS_SQL,
+    "sleep_interval_islands": SLEEP_INTERVAL_ISLANDS_SQL,
+    "nightly_sleep": NIGHTLY_SLEEP_SQL,
+    "daily_steps": DAILY_STEPS_SQL,
+    "daily_active_energy": DAILY_ACTIVE_ENERGY_SQL,
+    "night_heart_rate": NIGHT_HEART_RATE_SQL,
+    "frozen_heart_rate_days": FROZEN_HEART_RATE_DAYS_SQL,
+    "assemble_daily": ASSEMBLE_DAILY_SQL,
+    "night_scores": NIGHT_SCORES_SQL,
+    "missing_hr_blocks": MISSING_HR_BLOCKS_SQL,
+    "hr_pruning_plan": HR_PRUNING_PLAN_SQL,
+    "hr_imputation_counts": HR_IMPUTATION_COUNTS_SQL,
+    "build_daily_table": BUILD_DAILY_TABLE_SQL,
+    "subject_medians": SUBJECT_MEDIANS_SQL,
+    "weekday_profile": WEEKDAY_PROFILE_SQL,
+    "good_night_labels": GOOD_NIGHT_LABELS_SQL,
+    "score_timeline": SCORE_TIMELINE_SQL,
+    "validate_requests": VALIDATE_REQUESTS_SQL,
+}
