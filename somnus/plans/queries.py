@@ -24,7 +24,7 @@ from somnus.operators import approx, sleep
 from somnus.operators.requests import feature_columns, request_features as request_feature_rows
 from somnus.operators.requests import validate_requests as validate
 from somnus.plans import pipeline as P
-from somnus.plans import training
+from somnus.plans import streams, training
 from somnus.session import workspace
 from somnus.sources import records as rec
 from somnus.sources import uploads as up
@@ -436,3 +436,30 @@ def approx_distinct_sources(spark, root):
 
 def approx_daily_step_median(spark, root):
     return approx.daily_step_median(activity.daily_steps(P.samples(spark, root)))
+
+
+# Streams -------------------------------------------------------------------
+
+def _stream_dir(spark, root, name):
+    return run_dir(spark, root, "streams", name)
+
+
+def stream_daily_activity(spark, root):
+    return streams.daily_activity(spark, root, _stream_dir(spark, root, "daily_activity"))
+
+
+def stream_night_heart_rate(spark, root):
+    return streams.night_heart_rate(spark, root, _stream_dir(spark, root, "night_heart_rate"))
+
+
+def stream_nightly_sleep(spark, root):
+    return streams.nightly_sleep(spark, root, _stream_dir(spark, root, "nightly_sleep"))
+
+
+def stream_request_outcomes(spark, root):
+    return streams.request_outcomes(spark, root, _stream_dir(spark, root, "request_outcomes"))
+
+
+def score_requests_stream(spark, root):
+    bundle_path = ensure_bundle(spark, root)
+    return streams.scored_requests(spark, root, _stream_dir(spark, root, "scored_requests"), bundle_path)

@@ -1,0 +1,91 @@
+"""Nightly sleep kept current as sleep records stream in.
+
+Island minutes are not an incremental aggregate, so each night keeps its own
+distinct segments in state (``applyInPandasWithState`` keyed by subject and
+night). A batch that brings a late or overlapping segment for a night
+recomputes only that night from its state and emits the updated row. State
+per key is bounded by one night's segments.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from somnus.config import DEFAULT_CONFIG, SLEEP_ANALYSIS, PipelineConfig
+from somnus.functions import sleep_date, sleep_stage
+from somnus.streaming.records import stream_samples
+
+OUTPUT_SCHEMA = (
+    "subject_id bigint, sleep_date date, sleep_total_min double, sleep_deep_min double, "
+    "sleep_rem_min double, sleep_awakenings bigint"
+)
+STATE_SCHEMA = "ident array<string>, ts_start array<double>, ts_end array<double>, stage array<string>"
+GROUPS = {"deep": ("deep", "asleep"), "rem": ("rem", "asleep"), "core": ("asleep",), "legacy": ("legacy",)}
+
+
+def island_minutes(starts: np.ndarray, ends: np.ndarray) -> float:
+    """Length of the union of [start, end] intervals, in minutes."""
+    if len(starts) == 0:
+        return 0.0
+    order = np.lexsort((ends, starts))
+    s, e = starts[order], ends[order]
+    run_end = np.maximum.accumulate(e)
+    opens = np.concatenate([[True], s[1:] > run_end[:-1]])
+    ids = np.cumsum(opens) - 1
+    first = s[opens]
+    last = np.zeros(len(first))
+    np.maximum.at(last, ids, e)
+    return float((last - first).sum() / 60.0)
+
+
+def night_values(seg: pd.DataFrame) -> dict:
+    """Nightly totals from one night's distinct segments."""
+    awake = int((seg["stage"] == "awake").sum())
+    timed = seg[seg["ts_start"].notna() & seg["ts_end"].notna() & (seg["ts_end"] >= seg["ts_start"])]
+    minutes = {}
+    for group in ("asleep", "deep", "rem", "legacy"):
+        stages = [st for st, gs in GROUPS.items() if group in gs]
+        part = timed[timed["stage"].isin(stages)]
+        minutes[group] = (island_minutes(part["ts_start"].to_numpy(float), part["ts_end"].to_numpy(float)), len(part))
+    total = minutes["asleep"][0] if minutes["asleep"][1] > 0 else minutes["legacy"][0]
+    return {"sleep_total_min": total, "sleep_deep_min": minutes["deep"][0], "sleep_rem_min": minutes["rem"][0],
+            "sleep_awakenings": awake}
+
+
+def update_night(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        ident, starts, ends, stages = state.get
+        known = pd.DataFrame({"ident": list(ident), "ts_start": list(starts), "ts_end": list(ends), "stage": list(stages)})
+    else:
+        known = pd.DataFrame({"ident": [], "ts_start": [], "ts_end": [], "stage": []})
+    new = pd.concat([b[["ident", "ts_start", "ts_end", "stage"]] for b in batches], ignore_index=True)
+    seg = pd.concat([known, new], ignore_index=True).drop_duplicates("ident")
+    seg["ts_start"] = seg["ts_start"].astype(float)
+    seg["ts_end"] = seg["ts_end"].astype(float)
+    state.update((
+        seg["ident"].tolist(), [None if np.isnan(v) else float(v) for v in seg["ts_start"]],
+        [None if np.isnan(v) else float(v) for v in seg["ts_end"]], seg["stage"].tolist(),
+    ))
+    vals = night_values(seg)
+    yield pd.DataFrame([{"subject_id": int(key[0]), "sleep_date": key[1], **vals}])
+
+
+def nightly_sleep(records: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    # Deduplication happens inside each night's state, so no global
+    # deduplication state is kept for sleep records.
+    s = stream_samples(records.where(F.col("record_type") == SLEEP_ANALYSIS), cfg, dedup=None)
+    ident = F.concat_ws("|", F.col("source"), F.col("ts_start").cast("string"),
+                        F.coalesce(F.col("ts_end").cast("string"), F.lit("")), F.coalesce(F.col("value_raw"), F.lit("\u0000")))
+    seg = s.select(
+        "subject_id",
+        sleep_date(F.col("local_date"), F.col("local_hour"), cfg.sleep_date_cutoff_hour).alias("sleep_date"),
+        ident.alias("ident"), "ts_start", "ts_end", sleep_stage(F.col("value_raw")).alias("stage"),
+    )
+    return seg.groupBy("subject_id", "sleep_date").applyInPandasWithState(
+        update_night, OUTPUT_SCHEMA, STATE_SCHEMA, "update", "NoTimeout"
+    )
