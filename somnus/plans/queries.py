@@ -24,7 +24,7 @@ from somnus.operators import approx, sleep
 from somnus.operators.requests import feature_columns, request_features as request_feature_rows
 from somnus.operators.requests import validate_requests as validate
 from somnus.plans import pipeline as P
-from somnus.plans import streams, training
+from somnus.plans import incremental, streams, training
 from somnus.session import workspace
 from somnus.sources import records as rec
 from somnus.sources import uploads as up
@@ -463,3 +463,21 @@ def stream_request_outcomes(spark, root):
 def score_requests_stream(spark, root):
     bundle_path = ensure_bundle(spark, root)
     return streams.scored_requests(spark, root, _stream_dir(spark, root, "scored_requests"), bundle_path)
+
+
+# Incremental upkeep ----------------------------------------------------------
+
+def merge_export_increments(spark, root):
+    """Apply exports in exported_at order, one per batch, into the sample store."""
+    store = incremental.ExportStore(run_dir(spark, root, "export_store"))
+    incremental.apply_pending_exports(spark, P.records(spark, root), read_table(spark, root, "exports"), store)
+    return incremental.store_summary(spark, store)
+
+
+def refresh_daily_for_new_exports(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG):
+    """Apply exports one batch at a time, rebuilding only touched subjects' daily rows."""
+    store = incremental.ExportStore(run_dir(spark, root, "daily_store"))
+    incremental.apply_pending_exports(
+        spark, P.records(spark, root), read_table(spark, root, "exports"), store, with_daily=True, cfg=cfg
+    )
+    return spark.read.parquet(store.daily).select("subject_id", *DAILY_COLUMNS)

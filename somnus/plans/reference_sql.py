@@ -284,17 +284,25 @@ ASSEMBLE_DAILY_SQL = "WITH " + _daily_cte() + "\nSELECT * FROM assembled"
 MISSING_HR_BLOCKS_SQL = "WITH " + _daily_cte() + """
 SELECT subject_id, first_date, last_date, length, CAST(rank AS INTEGER) AS rank FROM ranked_blocks"""
 
-HR_PRUNING_PLAN_SQL = "WITH " + _daily_cte() + """
+def hr_pruning_plan_sql(min_days: int = 1500) -> str:
+    return "WITH " + _daily_cte(min_days) + """
 SELECT p.subject_id, p.first_date, p.length, p.take, min(r.date) AS removed_first, max(r.date) AS removed_last
 FROM plan p JOIN removed r ON r.subject_id = p.subject_id AND r.first_date = p.first_date
 WHERE p.take > 0 GROUP BY p.subject_id, p.first_date, p.length, p.take"""
 
+
+def build_daily_table_sql(min_days: int = 1500) -> str:
+    return "WITH " + _daily_cte(min_days) + "\nSELECT * FROM daily"
+
+
+HR_PRUNING_PLAN_SQL = hr_pruning_plan_sql()
+
 HR_IMPUTATION_COUNTS_SQL = "WITH " + _daily_cte() + """
 SELECT subject_id, count(*) AS n_days, count(*) FILTER (WHERE hr_night_avg IS NULL) AS n_imputed,
        median(hr_night_avg) AS fill_value
 FROM pruned GROUP BY subject_id"""
 
-BUILD_DAILY_TABLE_SQL = "WITH " + _daily_cte() + "\nSELECT * FROM daily"
+BUILD_DAILY_TABLE_SQL = build_daily_table_sql()
 
 NIGHT_SCORES_SQL = "WITH " + _daily_cte() + """
 SELECT subject_id, date, data_era, sleep_score FROM (
