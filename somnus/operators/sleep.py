@@ -89,32 +89,45 @@ def sleep_islands(segments: DataFrame, groups=REPORTED_GROUPS, partitioned: bool
     return merge_intervals(seg, [*NIGHT_KEY, "stage_group"])
 
 
-def _group_minutes(islands: DataFrame) -> DataFrame:
-    aggs = []
+def _nightly_parts(segments: DataFrame) -> DataFrame:
+    """Island minutes per group and raw awake counts in one pass.
+
+    Every segment stays in the pass: segments without usable bounds (and
+    unknown stages) explode to a null group, so nights with only such
+    segments keep their row and awake segments are counted whatever their
+    end. An awake segment belongs to exactly one group, so counting awake
+    rows after the explode counts raw segments.
+    """
+    seg = _night_partitioned(segments)
+    bounded = F.col("ts_start").isNotNull() & F.col("ts_end").isNotNull() & (F.col("ts_end") >= F.col("ts_start"))
+    groups = F.when(bounded, stage_groups(F.col("stage"))).otherwise(F.array().cast("array<string>"))
+    rows = seg.select(*NIGHT_KEY, "stage", "ts_start", "ts_end", F.explode_outer(groups).alias("stage_group"))
+    w = Window.partitionBy(*NIGHT_KEY, "stage_group").orderBy("ts_start", "ts_end")
+    prev_end = F.max("ts_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_opens", F.when(prev_end.isNull() | (F.col("ts_start") > prev_end), 1).otherwise(0))
+    rows = rows.withColumn("_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    islands = rows.groupBy(*NIGHT_KEY, "stage_group", "_island").agg(
+        ((F.max("ts_end") - F.min("ts_start")) / 60.0).alias("minutes"),
+        F.count_if(F.col("stage") == "awake").alias("_awake"),
+    )
+    aggs = [F.sum("_awake").cast("bigint").alias("sleep_awakenings")]
     for g in ("asleep", "deep", "rem", "core", "legacy", "awake", "inbed"):
         aggs.append(F.sum(F.when(F.col("stage_group") == g, F.col("minutes"))).alias(f"{g}_min"))
         aggs.append(F.count_if(F.col("stage_group") == g).alias(f"{g}_n"))
-    return islands.groupBy(*NIGHT_KEY).agg(*aggs)
-
+    df = islands.groupBy(*NIGHT_KEY).agg(*aggs)
 
-def _nightly_parts(segments: DataFrame) -> DataFrame:
-    seg = _night_partitioned(segments)
-    islands = sleep_islands(seg, groups=None, partitioned=True)
-    minutes = _group_minutes(islands)
-    spine = seg.groupBy(*NIGHT_KEY).agg(F.count_if(F.col("stage") == "awake").alias("sleep_awakenings"))
-    df = spine.join(minutes, list(NIGHT_KEY), "left")
     def z(c):
         return F.coalesce(F.col(c), F.lit(0.0))
 
-    total = F.when(F.coalesce(F.col("asleep_n"), F.lit(0)) > 0, z("asleep_min")).otherwise(z("legacy_min"))
+    total = F.when(F.col("asleep_n") > 0, z("asleep_min")).otherwise(z("legacy_min"))
     return df.select(
         *NIGHT_KEY,
         total.alias("sleep_total_min"),
         z("deep_min").alias("sleep_deep_min"),
         z("rem_min").alias("sleep_rem_min"),
-        F.col("sleep_awakenings").cast("bigint").alias("sleep_awakenings"),
+        "sleep_awakenings",
         z("core_min").alias("_core_min"),
-        F.coalesce(F.col("core_n"), F.lit(0)).alias("_core_n"),
+        F.col("core_n").alias("_core_n"),
         z("legacy_min").alias("_legacy_min"),
         z("awake_min").alias("awake_min"),
         z("inbed_min").alias("inbed_min"),

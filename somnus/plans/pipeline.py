@@ -1,12 +1,15 @@
-"""The daily build as one lazy plan over the input tables.
+"""The daily build over the input tables.
 
-Each function reads the tables under ``root`` and returns a DataFrame; no
-action runs until the caller asks for rows, so Catalyst sees the whole plan,
-prunes columns and pushes the record-type filters into the Parquet scan.
+Raw records are deduplicated once into a sample store partitioned by record
+type; every later step is one lazy plan over that store, so Catalyst prunes
+columns and partitions and sees the whole daily build at once.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from somnus.config import DEFAULT_CONFIG, PipelineConfig
@@ -15,17 +18,32 @@ from somnus.operators.cleaning import clean_daily, plausible_days
 from somnus.operators.daily import assemble_daily
 from somnus.operators.heart_rate import mask_frozen, night_heart_rate
 from somnus.operators.sleep import nightly_sleep, sleep_segments
-from somnus.sources.records import extract_samples
-from somnus.sources.tables import read_table
+from somnus.session import dataset_dir, fingerprint, path_exists
+from somnus.sources.records import SAMPLE_COLUMNS, extract_samples
+from somnus.sources.tables import read_table, table_path
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "health_records")
 
 
+def sample_store_path(spark: SparkSession, root: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> str:
+    key = fingerprint(spark, table_path(root, "health_records")) + "-" + hashlib.sha1(cfg.timezone.encode()).hexdigest()[:8]
+    return dataset_dir(spark, root, "samples", key)
+
+
 def samples(spark: SparkSession, root: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Deduplicated samples of all record types."""
-    return extract_samples(records(spark, root), cfg)
+    """Deduplicated samples of all record types, from the sample store.
+
+    The store is written once per version of the input (one scan and one
+    deduplication shuffle for every record type), partitioned by record
+    type; each series then reads only its own partition. A store that was
+    not completely written lacks its success marker and is rewritten.
+    """
+    path = sample_store_path(spark, root, cfg)
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        extract_samples(records(spark, root), cfg).write.mode("overwrite").partitionBy("record_type").parquet(path)
+    return spark.read.parquet(path).select(*SAMPLE_COLUMNS)
 
 
 def segments(spark: SparkSession, root: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:

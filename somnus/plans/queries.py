@@ -8,7 +8,6 @@ under the session's shared storage folder and return what they wrote.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from somnus.operators.requests import feature_columns, request_features as reque
 from somnus.operators.requests import validate_requests as validate
 from somnus.plans import pipeline as P
 from somnus.plans import incremental, streams, training
-from somnus.session import workspace
+from somnus.session import dataset_dir
 from somnus.sources import records as rec
 from somnus.sources import uploads as up
 from somnus.sources.requests import parse_requests as parse
@@ -34,8 +33,7 @@ from somnus.sources.tables import read_table
 
 def run_dir(spark: SparkSession, root: str, *parts: str) -> str:
     """Storage folder for outputs derived from the tables under ``root``."""
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
-    return workspace(spark, "runs", key, *parts)
+    return dataset_dir(spark, root, *parts)
 
 
 # Records and samples -------------------------------------------------------
@@ -52,13 +50,11 @@ def invalid_records(spark, root):
 
 
 def extract_samples(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG):
-    """Write samples partitioned by record type and the quarantine table;
-    a rerun overwrites both with the same content."""
+    """The sample store (partitioned by record type) and the quarantine
+    table; a rerun over the same input gives the same tables."""
     recs = P.records(spark, root)
-    samples_path = run_dir(spark, root, "samples")
-    rec.extract_samples(recs, cfg).write.mode("overwrite").partitionBy("record_type").parquet(samples_path)
     rec.invalid_records(recs).write.mode("overwrite").parquet(run_dir(spark, root, "quarantine"))
-    return spark.read.parquet(samples_path).select(*rec.SAMPLE_COLUMNS)
+    return P.samples(spark, root, cfg)
 
 
 def sleep_stage_codes(spark, root):

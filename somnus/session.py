@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -60,3 +61,29 @@ def storage_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A path under the shared storage root."""
     return os.path.join(storage_root(spark), *parts)
+
+
+def dataset_dir(spark: SparkSession, root: str, *parts: str) -> str:
+    """Storage folder for outputs derived from the tables under ``root``."""
+    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    return workspace(spark, "runs", key, *parts)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    jp = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jp, jp.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jp, fs = hadoop_path(spark, path)
+    return bool(fs.exists(jp))
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when the file or folder at ``path`` changes: total size, file
+    count and modification time."""
+    jp, fs = hadoop_path(spark, path)
+    summary = fs.getContentSummary(jp)
+    status = fs.getFileStatus(jp)
+    raw = f"{summary.getLength()}-{summary.getFileCount()}-{status.getModificationTime()}"
+    return hashlib.sha1(raw.encode()).hexdigest()[:16]
