@@ -102,13 +102,18 @@ def _nightly_parts(segments: DataFrame) -> DataFrame:
     bounded = F.col("ts_start").isNotNull() & F.col("ts_end").isNotNull() & (F.col("ts_end") >= F.col("ts_start"))
     groups = F.when(bounded, stage_groups(F.col("stage"))).otherwise(F.array().cast("array<string>"))
     rows = seg.select(*NIGHT_KEY, "stage", "ts_start", "ts_end", F.explode_outer(groups).alias("stage_group"))
+    # Intervals sharing a start collapse to the longest before the sort (many
+    # devices recording one interval); awake segments are counted first.
+    rows = rows.groupBy(*NIGHT_KEY, "stage_group", "ts_start").agg(
+        F.max("ts_end").alias("ts_end"), F.count_if(F.col("stage") == "awake").alias("_awake_raw")
+    )
     w = Window.partitionBy(*NIGHT_KEY, "stage_group").orderBy("ts_start", "ts_end")
     prev_end = F.max("ts_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_opens", F.when(prev_end.isNull() | (F.col("ts_start") > prev_end), 1).otherwise(0))
     rows = rows.withColumn("_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     islands = rows.groupBy(*NIGHT_KEY, "stage_group", "_island").agg(
         ((F.max("ts_end") - F.min("ts_start")) / 60.0).alias("minutes"),
-        F.count_if(F.col("stage") == "awake").alias("_awake"),
+        F.sum("_awake_raw").alias("_awake"),
     )
     aggs = [F.sum("_awake").cast("bigint").alias("sleep_awakenings")]
     for g in ("asleep", "deep", "rem", "core", "legacy", "awake", "inbed"):
@@ -204,3 +209,28 @@ def bed_and_wake_times(segments: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG
         ((F.col("e") - F.col("s")) / 60.0).alias("span_min"),
         F.col("n").cast("bigint").alias("n_islands"),
     )
+
+
+def sleep_regularity(bed_wake: DataFrame) -> DataFrame:
+    """Week-by-week regularity of each subject's sleep: how much bedtimes,
+    wake times and sleep spans vary across the nights of a week.
+
+    Clock times are minutes after noon of the night's date, so a bedtime
+    just after midnight stays close to one just before it.
+    """
+    noon = F.to_timestamp_ntz(F.date_format("sleep_date", "yyyy-MM-dd 12:00:00"))
+
+    def mins(c):
+        # Both sides are wall clocks, so the difference ignores the session zone.
+        return (F.unix_micros(F.col(c).cast("timestamp")) - F.unix_micros(noon.cast("timestamp"))) / 6e7
+
+    df = bed_wake.select(
+        "subject_id", F.date_trunc("week", F.col("sleep_date")).cast("date").alias("week_start"),
+        mins("onset").alias("onset_min"), mins("wake").alias("wake_min"), "span_min",
+    )
+    return df.groupBy("subject_id", "week_start").agg(
+        F.count(F.lit(1)).alias("n_nights"),
+        F.avg("onset_min").alias("mean_onset_min"), F.stddev_samp("onset_min").alias("sd_onset_min"),
+        F.avg("wake_min").alias("mean_wake_min"), F.stddev_samp("wake_min").alias("sd_wake_min"),
+        F.avg("span_min").alias("mean_span_min"), F.stddev_samp("span_min").alias("sd_span_min"),
+    )

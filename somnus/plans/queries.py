@@ -126,6 +126,11 @@ def bed_and_wake_times(spark, root):
     return sleep.bed_and_wake_times(P.segments(spark, root))
 
 
+def sleep_regularity(spark, root):
+    """Weekly spread of bedtimes, wake times and sleep spans per subject."""
+    return sleep.sleep_regularity(sleep.bed_and_wake_times(P.segments(spark, root)))
+
+
 def assemble_daily(spark, root):
     return P.assembled(spark, root)
 

@@ -400,6 +400,197 @@ SELECT request_id, subject_id,
 FROM g
 """
 
+
+# More daily-table queries ------------------------------------------------------
+
+EXCLUDED_DAYS_SQL = "WITH " + _daily_cte() + """
+SELECT a.subject_id, a.date,
+       CASE WHEN a.sleep_total_min < 180 THEN 'short_sleep' WHEN a.sleep_total_min > 840 THEN 'long_sleep'
+            WHEN a.active_kcal IS NULL OR a.active_kcal <= 0 THEN 'no_energy' ELSE 'pruned_missing_hr' END AS reason,
+       a.sleep_total_min, a.active_kcal
+FROM assembled a ANTI JOIN daily d USING (subject_id, date)"""
+
+MONTHLY_SLEEP_TRENDS_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) AS n_days,
+       avg(sleep_score) AS mean_score, avg(sleep_total_min) AS mean_sleep_min, avg(hr_night_avg) AS mean_hr,
+       avg(steps_total) AS mean_steps, avg(active_kcal) AS mean_kcal,
+       avg(CASE WHEN sleep_score > med THEN 1.0 ELSE 0.0 END) AS good_share
+FROM (SELECT *, median(sleep_score) OVER (PARTITION BY subject_id) AS med FROM daily)
+GROUP BY subject_id, date_trunc('month', date)"""
+
+COHORT_SLEEP_SUMMARY_SQL = "WITH " + _daily_cte() + """
+SELECT coalesce(lower(trim(s.cohort)), 'unknown') AS cohort, d.data_era, count(DISTINCT d.subject_id) AS n_subjects,
+       count(*) AS n_days, avg(d.sleep_score) AS mean_score, avg(d.sleep_total_min) AS mean_sleep_min,
+       avg(d.hr_night_avg) AS mean_hr
+FROM daily d LEFT JOIN subjects s USING (subject_id)
+GROUP BY coalesce(lower(trim(s.cohort)), 'unknown'), d.data_era"""
+
+CONSTANT_RUN_DAYS_SQL = "WITH " + _daily_cte() + """,
+c AS (SELECT *, CASE WHEN hr_night_avg = lag(hr_night_avg) OVER (PARTITION BY subject_id ORDER BY date)
+                      THEN 0 ELSE 1 END AS opens FROM daily),
+r AS (SELECT *, sum(opens) OVER (PARTITION BY subject_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS run FROM c),
+l AS (SELECT subject_id, run, count(*) AS len FROM r GROUP BY subject_id, run)
+SELECT subject_id, sum(len)::BIGINT AS n_rows, count(*) FILTER (WHERE len >= 5) AS n_runs_5plus,
+       coalesce(sum(len) FILTER (WHERE len >= 5), 0)::BIGINT AS rows_in_runs_5plus
+FROM l GROUP BY subject_id"""
+
+ROLLING_HEART_RATE_TREND_SQL = "WITH " + _daily_cte() + """
+SELECT subject_id, date, hr_night_avg, rolling3_hr, rolling7_hr, hr_night_avg - rolling7_hr AS delta7 FROM (
+  SELECT subject_id, date, hr_night_avg,
+         CASE WHEN count(hr_night_avg) OVER w3 = 3 THEN avg(hr_night_avg) OVER w3 END AS rolling3_hr,
+         CASE WHEN count(hr_night_avg) OVER w7 = 7 THEN avg(hr_night_avg) OVER w7 END AS rolling7_hr
+  FROM daily
+  WINDOW w3 AS (PARTITION BY subject_id ORDER BY date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+         w7 AS (PARTITION BY subject_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))"""
+
+_FEATURES_CTE = """,
+labelled AS (
+  SELECT *, CAST(coalesce(sleep_score > median(sleep_score) OVER (PARTITION BY subject_id), false) AS INTEGER)
+         AS good_night FROM daily
+),
+feats AS (
+  SELECT subject_id, date, good_night,
+         lag(hr_night_avg, 1) OVER w AS prev1_hr, lag(hr_night_avg, 2) OVER w AS prev2_hr,
+         lag(hr_night_avg, 3) OVER w AS prev3_hr, lag(hr_night_avg, 4) OVER w AS prev4_hr,
+         lag(hr_night_avg, 5) OVER w AS prev5_hr, lag(hr_night_avg, 6) OVER w AS prev6_hr,
+         lag(hr_night_avg, 7) OVER w AS prev7_hr,
+         CASE WHEN count(hr_night_avg) OVER w7 = 7 THEN avg(hr_night_avg) OVER w7 END AS rolling7_hr,
+         CASE WHEN count(hr_night_avg) OVER w3 = 3 THEN avg(hr_night_avg) OVER w3 END AS rolling3_hr,
+         sin(2 * pi() * day_of_week / 7.0) AS dow_sin, cos(2 * pi() * day_of_week / 7.0) AS dow_cos,
+         CAST(day_of_week >= 5 AS INTEGER) AS is_weekend, steps_total AS steps_today, active_kcal AS kcal_today
+  FROM labelled
+  WINDOW w AS (PARTITION BY subject_id ORDER BY date),
+         w3 AS (PARTITION BY subject_id ORDER BY date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+         w7 AS (PARTITION BY subject_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+),
+complete AS (
+  SELECT * FROM feats WHERE COLUMNS(*) IS NOT NULL
+)"""
+
+TRAINING_FEATURES_SQL = "WITH " + _daily_cte() + _FEATURES_CTE + "\nSELECT * FROM complete"
+
+CHRONOLOGICAL_SPLITS_SQL = "WITH " + _daily_cte() + _FEATURES_CTE + """
+SELECT subject_id, date,
+       CASE WHEN train <= 60 THEN 'excluded' WHEN i >= train THEN 'test'
+            WHEN i >= train - greatest(60, floor(train * 0.2)) THEN 'validation' ELSE 'fit' END AS split
+FROM (SELECT subject_id, date, row_number() OVER (PARTITION BY subject_id ORDER BY date) - 1 AS i,
+             floor(count(*) OVER (PARTITION BY subject_id) * 0.8) AS train FROM complete)"""
+
+NIGHT_HEART_RATE_BY_SLEEP_DATE_SQL = "WITH " + SAMPLES_CTE + """
+SELECT subject_id, sleep_date,
+       count(*) FILTER (WHERE local_hour >= 22 OR local_hour < 6) AS n_night,
+       CASE WHEN count(*) FILTER (WHERE local_hour >= 22 OR local_hour < 6) >= 3
+            THEN CAST(avg(CAST(value_num AS DECIMAL(24, 10))) FILTER (WHERE local_hour >= 22 OR local_hour < 6) AS DOUBLE)
+       END AS hr_night_avg
+FROM (SELECT *, CASE WHEN local_hour < 12 THEN local_date - INTERVAL 1 DAY ELSE local_date END::DATE AS sleep_date
+      FROM samples WHERE record_type = 'HKQuantityTypeIdentifierHeartRate' AND value_num IS NOT NULL AND value_num <= 220)
+GROUP BY subject_id, sleep_date"""
+
+NIGHTLY_SLEEP_DETAIL_SQL = "WITH " + SEGMENTS_CTE + """,
+g AS (
+  SELECT subject_id, sleep_date,
+         coalesce(sum(minutes) FILTER (WHERE stage_group = 'core'), 0) AS core_only,
+         count(*) FILTER (WHERE stage_group = 'core') AS core_n,
+         coalesce(sum(minutes) FILTER (WHERE stage_group = 'legacy'), 0) AS legacy_min,
+         coalesce(sum(minutes) FILTER (WHERE stage_group = 'awake'), 0) AS awake_min,
+         coalesce(sum(minutes) FILTER (WHERE stage_group = 'inbed'), 0) AS inbed_min
+  FROM islands GROUP BY subject_id, sleep_date
+)
+SELECT n.subject_id, n.sleep_date, n.sleep_total_min,
+       CASE WHEN n.sleep_deep_min + n.sleep_rem_min > 0
+            THEN greatest(0, n.sleep_total_min - n.sleep_deep_min - n.sleep_rem_min)
+            WHEN coalesce(g.core_n, 0) > 0 THEN g.core_only ELSE coalesce(g.legacy_min, 0) END AS core_min,
+       coalesce(g.awake_min, 0) AS awake_min, coalesce(g.inbed_min, 0) AS inbed_min,
+       n.sleep_total_min + coalesce(g.awake_min, 0)
+         + CASE WHEN coalesce(g.inbed_min, 0) > 3 * n.sleep_total_min AND n.sleep_total_min > 0
+                THEN 0 ELSE coalesce(g.inbed_min, 0) END AS time_in_bed_min
+FROM nightly n LEFT JOIN g USING (subject_id, sleep_date)"""
+
+# Record inventories -------------------------------------------------------------
+
+RECORD_TYPE_COUNTS_SQL = "WITH " + SAMPLES_CTE + rf""",
+bad AS (
+  SELECT subject_id, record_type, count(*) AS n_invalid FROM (
+    SELECT *, CASE WHEN regexp_full_match(start_date, '{_TS}')
+                   THEN epoch(try_strptime(start_date, '%Y-%m-%d %H:%M:%S %z')) END AS s,
+              CASE WHEN regexp_full_match(end_date, '{_TS}')
+                   THEN epoch(try_strptime(end_date, '%Y-%m-%d %H:%M:%S %z')) END AS e
+    FROM health_records QUALIFY row_number() OVER (PARTITION BY record_id) = 1)
+  WHERE s IS NULL OR (end_date IS NOT NULL AND e IS NULL) OR e < s
+  GROUP BY subject_id, record_type
+),
+smp AS (SELECT subject_id, record_type, count(*) AS n_samples, min(local_date) AS first_date,
+               max(local_date) AS last_date FROM samples GROUP BY subject_id, record_type)
+SELECT r.subject_id, r.record_type, r.n_rows, r.n_records, coalesce(s.n_samples, 0) AS n_samples,
+       coalesce(b.n_invalid, 0) AS n_invalid, s.first_date, s.last_date
+FROM (SELECT subject_id, record_type, count(*) AS n_rows, count(DISTINCT record_id) AS n_records
+      FROM health_records GROUP BY subject_id, record_type) r
+LEFT JOIN smp s USING (subject_id, record_type) LEFT JOIN bad b USING (subject_id, record_type)"""
+
+CROSS_EXPORT_DUPLICATES_SQL = "WITH " + SAMPLES_CTE + """
+SELECT subject_id, record_type, source, ts_start, ts_end, value_raw, count(DISTINCT export_id) AS n_exports,
+       count(DISTINCT record_id) AS n_records, min(export_id) AS first_export_id, max(export_id) AS last_export_id
+FROM parsed WHERE ts_start IS NOT NULL
+GROUP BY subject_id, record_type, source, ts_start, ts_end, value_raw
+HAVING count(DISTINCT export_id) >= 2"""
+
+LATE_SYNCED_RECORDS_SQL = rf"""
+WITH one AS (SELECT * FROM health_records QUALIFY row_number() OVER (PARTITION BY record_id) = 1),
+t AS (
+  SELECT export_id, subject_id,
+         CASE WHEN regexp_full_match(creation_date, '{_TS}')
+              THEN epoch(try_strptime(creation_date, '%Y-%m-%d %H:%M:%S %z')) END
+       - CASE WHEN regexp_full_match(end_date, '{_TS}')
+              THEN epoch(try_strptime(end_date, '%Y-%m-%d %H:%M:%S %z')) END AS lag_sec
+  FROM one
+)
+SELECT export_id, subject_id, count(*) AS n_records, count(*) FILTER (WHERE lag_sec > 86400) AS n_late,
+       max(lag_sec) AS max_lag_sec, count(*) FILTER (WHERE lag_sec > 86400) / count(*) AS late_share
+FROM t WHERE lag_sec IS NOT NULL GROUP BY export_id, subject_id
+"""
+
+SOURCE_INVENTORY_SQL = "WITH " + SAMPLES_CTE + """
+SELECT subject_id, source, count(*) AS n_samples, count(DISTINCT local_date) AS n_days, min(local_date) AS first_date,
+       max(local_date) AS last_date, list_sort(list_distinct(list(record_type))) AS record_types,
+       coalesce(contains(lower(source), 'watch'), false) AS is_watch
+FROM samples GROUP BY subject_id, source"""
+
+DAILY_CORRELATIONS_SQL = "WITH " + _daily_cte() + """,
+long AS (
+  SELECT subject_id, date, unnest(['sleep_score', 'sleep_total_min', 'hr_night_avg', 'steps_total', 'active_kcal',
+                                   'sleep_deep_min', 'sleep_rem_min', 'sleep_awakenings', 'data_era']) AS m,
+         unnest([sleep_score, sleep_total_min, hr_night_avg, steps_total, active_kcal, sleep_deep_min,
+                 sleep_rem_min, CAST(sleep_awakenings AS DOUBLE), CAST(data_era AS DOUBLE)]) AS v
+  FROM daily
+),
+pairs AS (
+  SELECT a.subject_id, a.m AS measure_a, b.m AS measure_b, a.v AS x, b.v AS y
+  FROM long a JOIN long b ON a.subject_id = b.subject_id AND a.date = b.date
+  WHERE a.v IS NOT NULL AND b.v IS NOT NULL
+),
+all_pairs AS (
+  SELECT DISTINCT l1.subject_id, l1.m AS measure_a, l2.m AS measure_b
+  FROM long l1 JOIN long l2 ON l1.subject_id = l2.subject_id AND l1.date = l2.date
+)
+SELECT p.subject_id, p.measure_a, p.measure_b,
+       CASE WHEN count(x) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN CASE WHEN p.measure_a = p.measure_b THEN 1.0 ELSE covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END
+       END AS correlation
+FROM all_pairs p LEFT JOIN pairs q USING (subject_id, measure_a, measure_b)
+GROUP BY p.subject_id, p.measure_a, p.measure_b"""
+
+BED_AND_WAKE_TIMES_SQL = "WITH " + SEGMENTS_CTE + """,
+per AS (
+  SELECT subject_id, sleep_date, stage_group, min(island_start) AS s, max(island_end) AS e, count(*) AS n
+  FROM islands WHERE stage_group IN ('asleep', 'legacy') GROUP BY subject_id, sleep_date, stage_group
+)
+SELECT subject_id, sleep_date, timezone('Europe/Prague', to_timestamp(s)) AS onset,
+       timezone('Europe/Prague', to_timestamp(e)) AS wake, (e - s) / 60.0 AS span_min, n AS n_islands
+FROM per p
+WHERE stage_group = 'asleep' OR NOT EXISTS (
+  SELECT 1 FROM per q WHERE q.subject_id = p.subject_id AND q.sleep_date = p.sleep_date AND q.stage_group = 'asleep')"""
+
+
 ORACLES = {
     "record_times": RECORD_TIMES_SQL,
     "invalid_records": INVALID_RECORDS_SQL,
@@ -423,4 +614,19 @@ ORACLES = {
     "good_night_labels": GOOD_NIGHT_LABELS_SQL,
     "score_timeline": SCORE_TIMELINE_SQL,
     "validate_requests": VALIDATE_REQUESTS_SQL,
+    "excluded_days": EXCLUDED_DAYS_SQL,
+    "monthly_sleep_trends": MONTHLY_SLEEP_TRENDS_SQL,
+    "cohort_sleep_summary": COHORT_SLEEP_SUMMARY_SQL,
+    "constant_run_days": CONSTANT_RUN_DAYS_SQL,
+    "rolling_heart_rate_trend": ROLLING_HEART_RATE_TREND_SQL,
+    "training_features": TRAINING_FEATURES_SQL,
+    "chronological_splits": CHRONOLOGICAL_SPLITS_SQL,
+    "night_heart_rate_by_sleep_date": NIGHT_HEART_RATE_BY_SLEEP_DATE_SQL,
+    "nightly_sleep_detail": NIGHTLY_SLEEP_DETAIL_SQL,
+    "record_type_counts": RECORD_TYPE_COUNTS_SQL,
+    "cross_export_duplicates": CROSS_EXPORT_DUPLICATES_SQL,
+    "late_synced_records": LATE_SYNCED_RECORDS_SQL,
+    "source_inventory": SOURCE_INVENTORY_SQL,
+    "daily_correlations": DAILY_CORRELATIONS_SQL,
+    "bed_and_wake_times": BED_AND_WAKE_TIMES_SQL,
 }

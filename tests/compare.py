@@ -33,6 +33,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if hasattr(v, "tolist") and not hasattr(v, "item") or (hasattr(v, "ndim") and v.ndim > 0):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
         return v.item()
     if isinstance(v, (list, tuple)):
