@@ -48,6 +48,18 @@ def field_count(line: Column, delim: str) -> Column:
     return F.size(F.split(line, re.escape(delim) + _OUTSIDE_QUOTES, -1))
 
 
+def field_pattern(delim: str) -> str:
+    """Regex matching one CSV field per match (quoted, or up to the next delimiter)."""
+    d = re.escape(delim)
+    return f'(?:^|{d})("(?:[^"]|"")*"|[^{d}]*)'
+
+
+def unquote(x: Column) -> Column:
+    """A field without its surrounding quotes; a doubled quote inside is one quote."""
+    inner = F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
+    return F.when(x.rlike(r'^".*"$'), inner).otherwise(x)
+
+
 def upload_dialects(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per upload: delimiter name and character, original header
     names, and the 1-based position of each role (0 when absent)."""
@@ -59,7 +71,10 @@ def upload_dialects(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         delim_name = F.when(fits, F.lit(name)).otherwise(delim_name)
         delim_char = F.when(fits, F.lit(ch)).otherwise(delim_char)
     df = uploads.select("upload_id", "subject_id", "record_type").join(header, "upload_id", "left")
-    df = df.withColumn("delimiter", delim_name).withColumn("_delim", delim_char)
+    pattern = F.lit(None).cast("string")
+    for name, ch in reversed(DELIMITERS):
+        pattern = F.when(F.col("delimiter") == name, F.lit(field_pattern(ch))).otherwise(pattern)
+    df = df.withColumn("delimiter", delim_name).withColumn("_delim", delim_char).withColumn("_pattern", pattern)
     names = F.lit(None).cast("array<string>")
     for _, ch in DELIMITERS:
         names = F.when(F.col("_delim") == ch, split_fields(F.col("header"), ch)).otherwise(names)
@@ -87,7 +102,7 @@ def upload_dialects(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _pick(fields: Column, pos: Column) -> Column:
-    return F.when(pos > 0, F.element_at(fields, pos))
+    return F.when(pos > 0, unquote(F.try_element_at(fields, pos)))
 
 
 def load_csv_uploads(uploads: DataFrame, lines: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,
@@ -101,19 +116,22 @@ def load_csv_uploads(uploads: DataFrame, lines: DataFrame, cfg: PipelineConfig =
     """
     d = dialects if dialects is not None else upload_dialects(uploads, lines)
     d = d.where(F.col("delimiter").isNotNull()).select(
-        "upload_id", "subject_id", "record_type", "_delim", F.size("header_names").alias("_n_header"),
+        "upload_id", "subject_id", "record_type", "_pattern", F.size("header_names").alias("_n_header"),
         *[f"{r}_pos" for r in ROLES],
     )
     data = lines.where(F.col("line_no") > 0).select("upload_id", "line_no", clean_line(F.col("line")).alias("_line"))
     df = data.join(d, "upload_id")
+    # One linear tokenisation per line with a literal pattern per delimiter
+    # (compiled once), chosen by the upload's delimiter.
     fields = F.lit(None).cast("array<string>")
-    for _, ch in DELIMITERS:
-        fields = F.when(F.col("_delim") == ch, split_fields(F.col("_line"), ch)).otherwise(fields)
+    for name, ch in DELIMITERS:
+        fields = F.when(F.col("_pattern") == field_pattern(ch),
+                        F.regexp_extract_all(F.col("_line"), F.lit(field_pattern(ch)), F.lit(1))).otherwise(fields)
     df = df.withColumn("_fields", fields)
-    df = df.where((F.col("_line") != "") & (F.size("_fields") >= F.col("_n_header")))
     value = _pick(F.col("_fields"), F.col("value_pos"))
-    df = df.select(
-        "upload_id", "subject_id", "record_type", F.col("line_no").cast("bigint").alias("record_seq"),
+    parsed = F.struct(
+        (F.col("_line") != "").alias("_nonempty"),
+        (F.size("_fields") >= F.col("_n_header")).alias("_enough"),
         to_number(_pick(F.col("_fields"), F.col("ts_start_pos"))).alias("ts_start"),
         to_number(_pick(F.col("_fields"), F.col("ts_end_pos"))).alias("ts_end"),
         to_number(_pick(F.col("_fields"), F.col("duration_sec_pos"))).alias("duration_sec"),
@@ -121,7 +139,13 @@ def load_csv_uploads(uploads: DataFrame, lines: DataFrame, cfg: PipelineConfig =
         to_number(value).alias("value_num"),
         _pick(F.col("_fields"), F.col("source_pos")).alias("source"),
         (F.col("ts_end_pos") > 0).alias("has_end"),
-    ).where(F.col("ts_start").isNotNull())
+    )
+    # The parsed fields come out of a one-element generator, so later filters
+    # on them cannot be pushed below it and re-evaluate the parsing.
+    df = df.select(
+        "upload_id", "subject_id", "record_type", F.col("line_no").cast("bigint").alias("record_seq"),
+        F.inline(F.array(parsed)),
+    ).where(F.col("_nonempty") & F.col("_enough") & F.col("ts_start").isNotNull()).drop("_nonempty", "_enough")
     return with_local_time(df, "ts_start", cfg)
 
 
@@ -132,7 +156,7 @@ def csv_dialects(uploads: DataFrame, lines: DataFrame, cfg: PipelineConfig = DEF
     loaded = load_csv_uploads(uploads, lines, cfg, d).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))
     n_lines = lines.where(F.col("line_no") > 0).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_lines"))
     out = d.join(n_lines, "upload_id", "left").join(loaded, "upload_id", "left")
-    names = {r: F.when(F.col(f"{r}_pos") > 0, F.element_at(F.col("header_names"), F.col(f"{r}_pos"))) for r in ROLES}
+    names = {r: F.when(F.col(f"{r}_pos") > 0, F.try_element_at(F.col("header_names"), F.col(f"{r}_pos"))) for r in ROLES}
     n_l = F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint")
     n_r = F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint")
     return out.select(
