@@ -353,40 +353,41 @@ FROM (SELECT *, lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) AS v FROM hea
 GROUP BY value, v
 """
 
-VALIDATE_REQUESTS_SQL = r"""
-WITH one AS (SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+REQUESTS_CTE = r"""one AS (SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
 j AS (SELECT request_id, subject_id,
              coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok,
              CASE WHEN json_valid(body) THEN body END AS b FROM one),
-f AS (
-  SELECT request_id, subject_id, ok, b,
-         list_transform(['hr1','hr2','hr3','hr4','hr5','hr6','hr7','steps','kcal','dow'],
-           lambda k: CASE WHEN NOT ok THEN NULL
-                     WHEN json_type(b, '$.' || k) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                       THEN json_extract_string(b, '$.' || k)::DOUBLE
-                     WHEN json_type(b, '$.' || k) = 'VARCHAR'
-                          AND regexp_full_match(trim(json_extract_string(b, '$.' || k)),
-                                                '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-                       THEN trim(json_extract_string(b, '$.' || k))::DOUBLE
-                END) AS v,
-         list_transform(['steps', 'kcal'], lambda k: ok AND json_type(b, '$.' || k) = 'NULL') AS nulls,
-         list_transform(['steps', 'kcal'], lambda k: ok AND json_type(b, '$.' || k) IS NULL) AS absent,
-         CASE WHEN NOT ok THEN NULL
-              WHEN json_type(b, '$.dow') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(b, '$.dow')::DOUBLE
-              WHEN json_type(b, '$.dow') = 'DOUBLE' AND json_extract_string(b, '$.dow')::DOUBLE
-                   = floor(json_extract_string(b, '$.dow')::DOUBLE) THEN json_extract_string(b, '$.dow')::DOUBLE
-              WHEN json_type(b, '$.dow') = 'VARCHAR'
-                   AND regexp_full_match(trim(json_extract_string(b, '$.dow')), '[+-]?\d+')
-                THEN trim(json_extract_string(b, '$.dow'))::DOUBLE END AS dow
-  FROM j
+kv AS (
+  SELECT j.request_id, e.key, e.type,
+         CASE WHEN e.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN e.value::DOUBLE
+              WHEN e.type = 'VARCHAR'
+                   AND regexp_full_match(regexp_replace(json_extract_string(e.value, '$'), '^\s+|\s+$', '', 'g'),
+                                         '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                THEN regexp_replace(json_extract_string(e.value, '$'), '^\s+|\s+$', '', 'g')::DOUBLE END AS num,
+         CASE WHEN e.type IN ('BIGINT', 'UBIGINT') THEN e.value::DOUBLE
+              WHEN e.type = 'DOUBLE' AND e.value::DOUBLE = floor(e.value::DOUBLE) THEN e.value::DOUBLE
+              WHEN e.type = 'VARCHAR'
+                   AND regexp_full_match(regexp_replace(json_extract_string(e.value, '$'), '^\s+|\s+$', '', 'g'), '[+-]?\d+')
+                THEN regexp_replace(json_extract_string(e.value, '$'), '^\s+|\s+$', '', 'g')::DOUBLE END AS whole
+  FROM j, json_each(j.b) e
+  WHERE j.ok
+  QUALIFY row_number() OVER (PARTITION BY j.request_id, e.key ORDER BY e.id DESC) = 1
 ),
 g AS (
-  SELECT request_id, subject_id, ok, dow, nulls,
-         v[1:7] AS hrs,
-         CASE WHEN absent[1] THEN 0.0 ELSE v[8] END AS steps,
-         CASE WHEN absent[2] THEN 0.0 ELSE v[9] END AS kcal
-  FROM f
-)
+  SELECT j.request_id, j.subject_id, j.ok,
+         [max(num) FILTER (WHERE key = 'hr1'), max(num) FILTER (WHERE key = 'hr2'),
+          max(num) FILTER (WHERE key = 'hr3'), max(num) FILTER (WHERE key = 'hr4'),
+          max(num) FILTER (WHERE key = 'hr5'), max(num) FILTER (WHERE key = 'hr6'),
+          max(num) FILTER (WHERE key = 'hr7')] AS hrs,
+         CASE WHEN count(kv.key) FILTER (WHERE key = 'steps') = 0 THEN 0.0 ELSE max(num) FILTER (WHERE key = 'steps') END AS steps,
+         CASE WHEN count(kv.key) FILTER (WHERE key = 'kcal') = 0 THEN 0.0 ELSE max(num) FILTER (WHERE key = 'kcal') END AS kcal,
+         [coalesce(bool_or(type = 'NULL') FILTER (WHERE key = 'steps'), false),
+          coalesce(bool_or(type = 'NULL') FILTER (WHERE key = 'kcal'), false)] AS nulls,
+         max(whole) FILTER (WHERE key = 'dow') AS dow
+  FROM j LEFT JOIN kv USING (request_id)
+  GROUP BY j.request_id, j.subject_id, j.ok
+),
+validated AS (
 SELECT request_id, subject_id,
        CASE WHEN NOT ok OR list_count(hrs) < 7 OR dow IS NULL OR nulls[1] OR nulls[2] THEN 'invalid_input'
             WHEN list_bool_or(list_transform(hrs, lambda x: x < 30 OR x > 130)) THEN 'hr_out_of_range'
@@ -398,7 +399,25 @@ SELECT request_id, subject_id,
             WHEN steps < 0 OR steps > 80000 THEN 'steps'
             WHEN kcal < 0 OR kcal > 5000 THEN 'kcal' END AS error_field
 FROM g
-"""
+)"""
+
+VALIDATE_REQUESTS_SQL = "WITH " + REQUESTS_CTE + """
+SELECT request_id, subject_id, error_code, error_field FROM validated"""
+
+REQUEST_FEATURES_SQL = "WITH " + REQUESTS_CTE + """
+SELECT g.request_id, g.hrs[1] AS prev1_hr, g.hrs[2] AS prev2_hr, g.hrs[3] AS prev3_hr, g.hrs[4] AS prev4_hr,
+       g.hrs[5] AS prev5_hr, g.hrs[6] AS prev6_hr, g.hrs[7] AS prev7_hr,
+       list_sum(g.hrs) / 7.0 AS rolling7_hr, (g.hrs[1] + g.hrs[2] + g.hrs[3]) / 3.0 AS rolling3_hr,
+       sin(2 * pi() * g.dow / 7.0) AS dow_sin, cos(2 * pi() * g.dow / 7.0) AS dow_cos,
+       CAST(g.dow >= 5 AS INTEGER) AS is_weekend, g.steps AS steps_today, g.kcal AS kcal_today
+FROM g JOIN validated v USING (request_id) WHERE v.error_code IS NULL"""
+
+REQUEST_ERROR_SUMMARY_SQL = "WITH " + REQUESTS_CTE + """,
+first_seen AS (SELECT request_id, min(received_at) AS t FROM score_requests GROUP BY request_id)
+SELECT v.subject_id, CAST(timezone('UTC', f.t) AS DATE) AS day, coalesce(v.error_code, 'ok') AS outcome,
+       count(*) AS n_requests
+FROM validated v JOIN first_seen f USING (request_id)
+GROUP BY v.subject_id, CAST(timezone('UTC', f.t) AS DATE), coalesce(v.error_code, 'ok')"""
 
 
 # More daily-table queries ------------------------------------------------------
@@ -614,6 +633,8 @@ ORACLES = {
     "good_night_labels": GOOD_NIGHT_LABELS_SQL,
     "score_timeline": SCORE_TIMELINE_SQL,
     "validate_requests": VALIDATE_REQUESTS_SQL,
+    "request_features": REQUEST_FEATURES_SQL,
+    "request_error_summary": REQUEST_ERROR_SUMMARY_SQL,
     "excluded_days": EXCLUDED_DAYS_SQL,
     "monthly_sleep_trends": MONTHLY_SLEEP_TRENDS_SQL,
     "cohort_sleep_summary": COHORT_SLEEP_SUMMARY_SQL,

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from somnus.config import DAILY_COLUMNS, DEFAULT_CONFIG, MODEL_FEATURES, SLEEP_ANALYSIS, PipelineConfig
-from somnus.functions import epoch_seconds, sleep_stage
+from somnus.functions import sleep_stage
 from somnus.models import bundle as bundles
 from somnus.models import personal, regression, scoring
 from somnus.models.metrics import classification_report as report_from_confusion

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from somnus.config import HEART_RATE, PipelineConfig, SLEEP_ANALYSIS, STEP_COUNT
+from somnus.config import HEART_RATE, STEP_COUNT
 from somnus.operators.activity import daily_steps
 from somnus.operators.cleaning import missing_blocks, pruning_plan, with_pruning
 from somnus.operators.heart_rate import frozen_flags, night_heart_rate
