@@ -37,8 +37,12 @@ def fit_logistic(rows: DataFrame, prep: Preprocessing, cfg: PipelineConfig = DEF
     standardisation is off.
     """
     weighted = with_class_weight(rows, prep, label).withColumn("_label", F.col(label).cast("double"))
-    n0 = weighted.where(F.col(label) == 0).count()
-    n1 = weighted.where(F.col(label) == 1).count()
+    counts = {r[0]: r[1] for r in weighted.groupBy(label).count().collect()}
+    n0, n1 = counts.get(0, 0), counts.get(1, 0)
+    # Each optimizer iteration is one aggregation job over the cached rows; a
+    # partition per ~200k rows keeps that job small on small data and parallel
+    # on large data.
+    weighted = weighted.repartition(max(1, (n0 + n1) // 200_000))
     sum_w = (prep.class_weights[0] or 0.0) * n0 + (prep.class_weights[1] or 0.0) * n1
     assembler = VectorAssembler(inputCols=[f"z_{f}" for f in MODEL_FEATURES], outputCol="_features",
                                 handleInvalid="keep")
@@ -125,10 +129,13 @@ def train_classifier(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) ->
     subject has more than ``min_validation_rows`` training rows."""
     from somnus.operators.profiling import with_good_label
 
-    rows = split_features(daily, cfg).persist()
-    if rows.isEmpty():
-        rows.unpersist()
+    all_rows = split_features(daily, cfg)
+    n = all_rows.count()
+    if n == 0:
         raise NoEligibleSubjects("no subject has enough training rows for the chronological split")
+    # Feature rows are one per subject and day; a partition per ~200k rows keeps
+    # the many small statistics and optimizer jobs cheap.
+    rows = all_rows.repartition(max(1, n // 200_000)).persist()
     fit = rows.where(F.col("split") == "fit")
     val = rows.where(F.col("split") == "validation")
     train = rows.where(F.col("split").isin("fit", "validation"))
