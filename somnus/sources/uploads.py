@@ -166,3 +166,35 @@ def csv_dialects(uploads: DataFrame, lines: DataFrame, cfg: PipelineConfig = DEF
         names["value"].alias("value_col"), names["source"].alias("source_col"),
         n_l.alias("n_lines"), n_r.alias("n_rows"), (n_l - n_r).alias("n_rejected"),
     )
+
+
+def read_delimited(spark, path: str, subject_pattern: str = r"/(\d+)/[^/]+$") -> tuple[DataFrame, DataFrame]:
+    """Per-type CSV files on disk as (uploads, upload_lines) tables.
+
+    Lines keep their file order: within a file, line numbers follow the
+    reader's increasing row ids (partitions of a file are read in offset
+    order). The record type is the file name without ``.csv`` and a
+    `` (n)`` copy suffix; the subject comes from the path. Feed the result to
+    ``load_csv_uploads`` or ``csv_dialects``.
+    """
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("_file"), F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    upload_id = F.xxhash64("_file")
+    lines = raw.select(
+        upload_id.alias("upload_id"),
+        (F.row_number().over(Window.partitionBy("_file").orderBy("_pos")) - 1).cast("int").alias("line_no"),
+        "line", "_file",
+    )
+    name = F.url_decode(F.regexp_extract("_file", r"([^/]+)$", 1))
+    rtype = F.regexp_replace(F.regexp_replace(name, r"\.csv$", ""), r" \(\d+\)$", "")
+    subject = F.regexp_extract("_file", subject_pattern, 1)
+    uploads = lines.where(F.col("line_no") == 0).select(
+        "upload_id", F.when(subject != "", subject.cast("bigint")).alias("subject_id"),
+        name.alias("file_name"), rtype.alias("record_type"),
+        F.current_timestamp().alias("uploaded_at"),
+    )
+    return uploads, lines.select(F.xxhash64("upload_id", "line_no").alias("line_id"), "upload_id", "line_no", "line")

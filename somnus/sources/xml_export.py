@@ -46,11 +46,3 @@ def read_export(spark: SparkSession, path: str, subject_pattern: str = r"/(\d+)/
         F.col("_value").alias("value"),
     )
 
-
-def write_samples(samples: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Store samples with one folder per record type (Parquet or headed CSV)."""
-    writer = samples.write.mode("overwrite").partitionBy("record_type")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)

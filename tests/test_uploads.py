@@ -56,3 +56,25 @@ def test_loaded_rows(spark):
     assert rows[(3, 1)].ts_end == 1643798331.0
     assert rows[(4, 1)].ts_end is None and rows[(4, 1)].duration_sec == 9591.0 and not rows[(4, 1)].has_end
     assert (1, 3) not in rows and (1, 4) not in rows and (4, 2) not in rows
+
+
+def test_read_delimited_files(spark):
+    import os
+    import tempfile
+
+    from somnus.sources.uploads import read_delimited
+
+    base = tempfile.mkdtemp(prefix="csv-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    folder = os.path.join(base, "uploads", "31")
+    os.makedirs(folder)
+    for uid, (rtype, file_lines) in FILES.items():
+        suffix = " (2)" if uid == 2 else ""
+        with open(os.path.join(folder, f"{rtype}{suffix}.csv") if uid in (1, 2, 4) else os.path.join(folder, f"skip{uid}.txt"), "w") as f:
+            f.write("\n".join(file_lines) + "\n")
+    uploads, lines = read_delimited(spark, os.path.join(base, "uploads", "*", "*.csv"))
+    ups = {r.upload_id: r for r in uploads.collect()}
+    assert {r.record_type for r in ups.values()} == {HR, SLEEP}
+    assert {r.subject_id for r in ups.values()} == {31}
+    rows = load_csv_uploads(uploads, lines).collect()
+    assert sorted((r.record_type, r.record_seq) for r in rows) == sorted(
+        [(HR, 1), (HR, 2), (HR, 1), (SLEEP, 1)])
