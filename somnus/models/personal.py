@@ -9,8 +9,10 @@ on the same weighted L2 objective the pooled MLlib model minimises.
 
 from __future__ import annotations
 
+import sys
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,3 +129,8 @@ def save_personal_bundles(bundles: DataFrame, path: str) -> None:
     bundles.withColumn("features", F.array(*[F.lit(f) for f in MODEL_FEATURES])).write.mode(
         "overwrite"
     ).partitionBy("subject_id").parquet(path)
+
+
+# The grouped functions above run on executors; shipping this module's code
+# with them means executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,10 +9,12 @@ per key is bounded by one night's segments.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,3 +91,8 @@ def nightly_sleep(records: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> D
     return seg.groupBy("subject_id", "sleep_date").applyInPandasWithState(
         update_night, OUTPUT_SCHEMA, STATE_SCHEMA, "update", "NoTimeout"
     )
+
+
+# The grouped functions above run on executors; shipping this module's code
+# with them means executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
