@@ -10,6 +10,7 @@ on the same weighted L2 objective the pooled MLlib model minimises.
 from __future__ import annotations
 
 import sys
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle

@@ -610,6 +610,30 @@ WHERE stage_group = 'asleep' OR NOT EXISTS (
   SELECT 1 FROM per q WHERE q.subject_id = p.subject_id AND q.sleep_date = p.sleep_date AND q.stage_group = 'asleep')"""
 
 
+EXPORT_COVERAGE_SQL = "WITH " + SAMPLES_CTE + """,
+rec AS (
+  SELECT *, CAST(timezone('Europe/Prague', to_timestamp(ts_start)) AS DATE) AS d
+  FROM parsed WHERE ts_start IS NOT NULL QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY export_id) = 1
+),
+ex AS (
+  SELECT export_id, subject_id, exported_at,
+         lag(export_id) OVER (PARTITION BY subject_id ORDER BY exported_at, export_id) AS prev
+  FROM exports
+),
+keys AS (SELECT DISTINCT export_id, subject_id, record_type, source, ts_start, ts_end, value_raw FROM rec),
+flagged AS (
+  SELECT r.export_id, r.d, k.export_id IS NOT NULL AS overlap
+  FROM rec r JOIN ex e ON e.export_id = r.export_id
+  LEFT JOIN keys k ON k.export_id = e.prev AND k.subject_id = r.subject_id AND k.record_type = r.record_type
+       AND k.source = r.source AND k.ts_start = r.ts_start AND k.ts_end IS NOT DISTINCT FROM r.ts_end
+       AND k.value_raw IS NOT DISTINCT FROM r.value_raw
+)
+SELECT f.export_id, e.subject_id, e.exported_at, min(f.d) AS first_date, max(f.d) AS last_date,
+       count(*) AS n_records, count(*) FILTER (WHERE f.overlap) AS overlap_records
+FROM flagged f JOIN ex e USING (export_id)
+GROUP BY f.export_id, e.subject_id, e.exported_at"""
+
+
 ORACLES = {
     "record_times": RECORD_TIMES_SQL,
     "invalid_records": INVALID_RECORDS_SQL,
@@ -650,4 +674,5 @@ ORACLES = {
     "source_inventory": SOURCE_INVENTORY_SQL,
     "daily_correlations": DAILY_CORRELATIONS_SQL,
     "bed_and_wake_times": BED_AND_WAKE_TIMES_SQL,
+    "export_coverage": EXPORT_COVERAGE_SQL,
 }
