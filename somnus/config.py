@@ -1,6 +1,6 @@
 """Constants of the pipeline, gathered in one frozen object.
 
-The defaults reproduce the original single-person tool; every job takes a
+The defaults are the standard rules for one subject's data; every job takes a
 ``PipelineConfig`` so tests and other deployments can override them.
 """
 
