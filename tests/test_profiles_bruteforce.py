@@ -79,3 +79,19 @@ def test_personal_models_follow_the_splits(spark, sf001):
     for r in got:
         assert (r.n_train, r.n_test) == (per[r.subject_id].n_train, per[r.subject_id].n_test)
         assert 0.0 <= r.accuracy <= 1.0
+
+
+def test_imputation_histogram_matches_its_inputs(spark, sf001, daily):
+    bins = {}
+    for r in queries.daily_histograms(spark, sf001).where(F.col("measure") == "hr_night_avg").collect():
+        bins.setdefault(r.subject_id, []).append((r.bin, r.lower, r.upper, r["count"]))
+    counts = {r.subject_id: r.n_imputed for r in queries.hr_imputation_counts(spark, sf001).collect()}
+    runs = {r.subject_id: r.rows_in_runs_5plus for r in queries.constant_run_days(spark, sf001).collect()}
+    got = {(r.subject_id, r.bin): (r.real, r.imputed) for r in queries.imputation_histogram(spark, sf001).collect()}
+    for subject, bs in bins.items():
+        med = float(np.median(daily[daily.subject_id == subject].hr_night_avg.dropna()))
+        n = counts.get(subject, 0) or runs.get(subject, 0)
+        first = min(b for b, lo, hi, _ in bs if lo <= med <= hi)
+        for b, lo, hi, c in bs:
+            imputed = min(n, c) if b == first else 0
+            assert got[(subject, b)] == (c - imputed, imputed)
