@@ -634,6 +634,22 @@ FROM flagged f JOIN ex e USING (export_id)
 GROUP BY f.export_id, e.subject_id, e.exported_at"""
 
 
+DAILY_BUILD_SUMMARY_SQL = "WITH " + _daily_cte() + """,
+seg_n AS (SELECT subject_id, count(*) AS raw_sleep_segments FROM segments GROUP BY subject_id),
+night_n AS (SELECT subject_id, count(*) AS aggregated_days FROM nightly GROUP BY subject_id),
+clean_n AS (SELECT subject_id, count(*) AS clean_days, count(*) FILTER (WHERE data_era = 0) AS era0_days,
+                   count(*) FILTER (WHERE data_era = 1) AS era1_days, count(*) FILTER (WHERE hr_imputed) AS imputed_days
+            FROM hr_filled GROUP BY subject_id),
+miss_n AS (SELECT subject_id, count(*) FILTER (WHERE hr_night_avg IS NULL) AS missing_hr_days FROM plausible GROUP BY subject_id)
+SELECT s.subject_id, s.raw_sleep_segments, coalesce(n.aggregated_days, 0) AS aggregated_days,
+       coalesce(c.clean_days, 0) AS clean_days, coalesce(c.era0_days, 0) AS era0_days,
+       coalesce(c.era1_days, 0) AS era1_days, coalesce(m.missing_hr_days, 0) AS missing_hr_days,
+       coalesce(b.budget, 0) AS removable_days, coalesce(c.imputed_days, 0) AS imputed_days,
+       100.0 * coalesce(c.imputed_days, 0) / nullif(c.clean_days, 0) AS imputed_pct, 14 AS n_features
+FROM seg_n s LEFT JOIN night_n n USING (subject_id) LEFT JOIN clean_n c USING (subject_id)
+LEFT JOIN miss_n m USING (subject_id) LEFT JOIN budgets b USING (subject_id)"""
+
+
 ORACLES = {
     "record_times": RECORD_TIMES_SQL,
     "invalid_records": INVALID_RECORDS_SQL,
@@ -675,4 +691,5 @@ ORACLES = {
     "daily_correlations": DAILY_CORRELATIONS_SQL,
     "bed_and_wake_times": BED_AND_WAKE_TIMES_SQL,
     "export_coverage": EXPORT_COVERAGE_SQL,
+    "daily_build_summary": DAILY_BUILD_SUMMARY_SQL,
 }
