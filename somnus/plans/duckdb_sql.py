@@ -650,6 +650,20 @@ FROM seg_n s LEFT JOIN night_n n USING (subject_id) LEFT JOIN clean_n c USING (s
 LEFT JOIN miss_n m USING (subject_id) LEFT JOIN budgets b USING (subject_id)"""
 
 
+SLEEP_REGULARITY_SQL = """
+SELECT subject_id, week_start, count(*) AS n_nights,
+       avg(onset_min) AS mean_onset_min, stddev_samp(onset_min) AS sd_onset_min,
+       avg(wake_min) AS mean_wake_min, stddev_samp(wake_min) AS sd_wake_min,
+       avg(span_min) AS mean_span_min, stddev_samp(span_min) AS sd_span_min
+FROM (
+  SELECT subject_id, CAST(date_trunc('week', sleep_date) AS DATE) AS week_start,
+         (epoch(onset) - epoch(sleep_date + INTERVAL 12 HOUR)) / 60.0 AS onset_min,
+         (epoch(wake) - epoch(sleep_date + INTERVAL 12 HOUR)) / 60.0 AS wake_min, span_min
+  FROM (""" + BED_AND_WAKE_TIMES_SQL + """) bw
+)
+GROUP BY subject_id, week_start"""
+
+
 ORACLES = {
     "record_times": RECORD_TIMES_SQL,
     "invalid_records": INVALID_RECORDS_SQL,
@@ -692,4 +706,5 @@ ORACLES = {
     "bed_and_wake_times": BED_AND_WAKE_TIMES_SQL,
     "export_coverage": EXPORT_COVERAGE_SQL,
     "daily_build_summary": DAILY_BUILD_SUMMARY_SQL,
+    "sleep_regularity": SLEEP_REGULARITY_SQL,
 }
