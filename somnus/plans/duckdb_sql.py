@@ -664,6 +664,75 @@ FROM (
 GROUP BY subject_id, week_start"""
 
 
+def _field_regex(d: str) -> str:
+    return '(?:^|' + d + ')("(?:[^"]|"")*"|[^' + d + ']*)'
+
+
+CSV_DIALECTS_SQL = rf"""
+WITH clean AS (
+  SELECT upload_id, line_no, regexp_replace(regexp_replace(line, '\r$', ''), '^\x{{FEFF}}', '') AS line
+  FROM upload_lines
+),
+hdr AS (
+  SELECT upload_id,
+         CASE WHEN len(regexp_extract_all(line, '{_field_regex(",")}', 1)) >= 3 THEN ','
+              WHEN len(regexp_extract_all(line, '{_field_regex(";")}', 1)) >= 3 THEN ';'
+              WHEN len(regexp_extract_all(line, '{_field_regex(chr(9))}', 1)) >= 3 THEN chr(9) END AS d,
+         line AS header
+  FROM clean WHERE line_no = 0
+),
+named AS (
+  SELECT upload_id, d,
+         list_transform(regexp_extract_all(header, '(?:^|' || d || ')("(?:[^"]|"")*"|[^' || d || ']*)', 1),
+                        lambda x: CASE WHEN regexp_full_match(x, '".*"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS names
+  FROM hdr WHERE d IS NOT NULL
+),
+lowered AS (
+  SELECT *, list_transform(names, lambda x: lower(trim(x))) AS low FROM named
+),
+roled AS (
+  SELECT *, list_transform(low, lambda x, i: CASE WHEN contains(x, 'start') THEN 'ts_start'
+                                 WHEN i = list_position(list_transform(low, lambda y: NOT contains(y, 'start') AND contains(y, 'end')), true) THEN 'ts_end'
+                                 WHEN contains(x, 'duration') THEN 'duration_sec'
+                                 WHEN x = 'value' THEN 'value'
+                                 WHEN contains(x, 'source') THEN 'source' END) AS roles
+  FROM lowered
+),
+pos AS (
+  SELECT upload_id, d, names, len(names) AS n_header,
+         coalesce(list_position(roles, 'ts_start'), 0) AS p_start, coalesce(list_position(roles, 'ts_end'), 0) AS p_end,
+         coalesce(list_position(roles, 'duration_sec'), 0) AS p_dur, coalesce(list_position(roles, 'value'), 0) AS p_val,
+         coalesce(list_position(roles, 'source'), 0) AS p_src
+  FROM roled
+),
+data AS (
+  SELECT c.upload_id, regexp_extract_all(c.line, '(?:^|' || p.d || ')("(?:[^"]|"")*"|[^' || p.d || ']*)', 1) AS f,
+         c.line, p.n_header, p.p_start
+  FROM clean c JOIN pos p USING (upload_id) WHERE c.line_no > 0
+),
+loaded AS (
+  SELECT upload_id, count(*) AS n_rows FROM data
+  WHERE line <> '' AND len(f) >= n_header AND p_start > 0
+    AND regexp_full_match(regexp_replace(
+          CASE WHEN regexp_full_match(f[p_start], '".*"') THEN replace(f[p_start][2:-2], '""', '"') ELSE f[p_start] END,
+          '^\s+|\s+$', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+  GROUP BY upload_id
+),
+counted AS (SELECT upload_id, count(*) FILTER (WHERE line_no > 0) AS n_lines FROM clean GROUP BY upload_id)
+SELECT u.upload_id,
+       CASE h.d WHEN ',' THEN 'comma' WHEN ';' THEN 'semicolon' WHEN chr(9) THEN 'tab' END AS delimiter,
+       CASE WHEN p.p_start > 0 THEN p.names[p.p_start] END AS ts_start_col,
+       CASE WHEN p.p_end > 0 THEN p.names[p.p_end] END AS ts_end_col,
+       CASE WHEN p.p_dur > 0 THEN p.names[p.p_dur] END AS duration_col,
+       CASE WHEN p.p_val > 0 THEN p.names[p.p_val] END AS value_col,
+       CASE WHEN p.p_src > 0 THEN p.names[p.p_src] END AS source_col,
+       coalesce(c.n_lines, 0) AS n_lines, coalesce(l.n_rows, 0) AS n_rows,
+       coalesce(c.n_lines, 0) - coalesce(l.n_rows, 0) AS n_rejected
+FROM uploads u LEFT JOIN hdr h USING (upload_id) LEFT JOIN pos p USING (upload_id)
+LEFT JOIN counted c USING (upload_id) LEFT JOIN loaded l USING (upload_id)
+"""
+
+
 ORACLES = {
     "record_times": RECORD_TIMES_SQL,
     "invalid_records": INVALID_RECORDS_SQL,
@@ -707,4 +776,5 @@ ORACLES = {
     "export_coverage": EXPORT_COVERAGE_SQL,
     "daily_build_summary": DAILY_BUILD_SUMMARY_SQL,
     "sleep_regularity": SLEEP_REGULARITY_SQL,
+    "csv_dialects": CSV_DIALECTS_SQL,
 }
