@@ -706,8 +706,8 @@ pos AS (
   FROM roled
 ),
 data AS (
-  SELECT c.upload_id, regexp_extract_all(c.line, '(?:^|' || p.d || ')("(?:[^"]|"")*"|[^' || p.d || ']*)', 1) AS f,
-         c.line, p.n_header, p.p_start
+  SELECT c.upload_id, c.line_no, regexp_extract_all(c.line, '(?:^|' || p.d || ')("(?:[^"]|"")*"|[^' || p.d || ']*)', 1) AS f,
+         c.line, p.n_header, p.p_start, p.p_end, p.p_dur, p.p_val, p.p_src
   FROM clean c JOIN pos p USING (upload_id) WHERE c.line_no > 0
 ),
 loaded AS (
@@ -733,6 +733,30 @@ LEFT JOIN counted c USING (upload_id) LEFT JOIN loaded l USING (upload_id)
 """
 
 
+_CSV_CTE = CSV_DIALECTS_SQL.split("loaded AS (")[0]
+
+
+def _csv_field(p: str) -> str:
+    return (f"CASE WHEN {p} > 0 THEN CASE WHEN regexp_full_match(f[{p}], '\".*\"') "
+            f"THEN replace(f[{p}][2:-2], '\"\"', '\"') ELSE f[{p}] END END")
+
+
+def _csv_number(p: str) -> str:
+    t = f"regexp_replace({_csv_field(p)}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+LOAD_CSV_UPLOADS_SQL = _CSV_CTE + f"""parsed AS (
+  SELECT upload_id, CAST(line_no AS BIGINT) AS record_seq, {_csv_number("p_start")} AS ts_start,
+         {_csv_number("p_end")} AS ts_end, {_csv_number("p_dur")} AS duration_sec,
+         {_csv_field("p_val")} AS value_raw, {_csv_number("p_val")} AS value_num, {_csv_field("p_src")} AS source
+  FROM data WHERE line <> '' AND len(f) >= n_header
+)
+SELECT p.upload_id, u.subject_id, u.record_type, p.record_seq, p.ts_start, p.ts_end, p.duration_sec,
+       p.value_raw, p.value_num, p.source
+FROM parsed p JOIN uploads u USING (upload_id) WHERE p.ts_start IS NOT NULL"""
+
+
 ORACLES = {
     "record_times": RECORD_TIMES_SQL,
     "invalid_records": INVALID_RECORDS_SQL,
@@ -777,4 +801,5 @@ ORACLES = {
     "daily_build_summary": DAILY_BUILD_SUMMARY_SQL,
     "sleep_regularity": SLEEP_REGULARITY_SQL,
     "csv_dialects": CSV_DIALECTS_SQL,
+    "load_csv_uploads": LOAD_CSV_UPLOADS_SQL,
 }
