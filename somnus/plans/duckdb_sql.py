@@ -757,6 +757,16 @@ SELECT p.upload_id, u.subject_id, u.record_type, p.record_seq, p.ts_start, p.ts_
 FROM parsed p JOIN uploads u USING (upload_id) WHERE p.ts_start IS NOT NULL"""
 
 
+PARSE_REQUESTS_SQL = "WITH " + REQUESTS_CTE + """
+SELECT request_id, ok AS parse_ok,
+       CASE WHEN ok THEN hrs[1] END AS hr1, CASE WHEN ok THEN hrs[2] END AS hr2, CASE WHEN ok THEN hrs[3] END AS hr3,
+       CASE WHEN ok THEN hrs[4] END AS hr4, CASE WHEN ok THEN hrs[5] END AS hr5, CASE WHEN ok THEN hrs[6] END AS hr6,
+       CASE WHEN ok THEN hrs[7] END AS hr7, CASE WHEN ok THEN steps END AS steps, CASE WHEN ok THEN kcal END AS kcal,
+       CASE WHEN ok THEN CAST(dow AS INTEGER) END AS dow,
+       CASE WHEN ok THEN CAST(7 - list_count(hrs) AS INTEGER) END AS hr_missing
+FROM g"""
+
+
 ORACLES = {
     "record_times": RECORD_TIMES_SQL,
     "invalid_records": INVALID_RECORDS_SQL,
@@ -802,4 +812,5 @@ ORACLES = {
     "sleep_regularity": SLEEP_REGULARITY_SQL,
     "csv_dialects": CSV_DIALECTS_SQL,
     "load_csv_uploads": LOAD_CSV_UPLOADS_SQL,
+    "parse_requests": PARSE_REQUESTS_SQL,
 }
