@@ -43,23 +43,24 @@ def build_session(master: str | None = None, app_name: str = "somnus", shuffle_p
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables, checkpoints and model bundles the jobs write.
 
-    Uses the checkpoint folder the cluster names (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``). Only a local-mode session without one
-    gets a fresh private folder; a cluster session without one is an error,
-    since executors cannot share a machine-local folder.
+    This is the folder the cluster names in ``spark.checkpoint.dir``, or the one
+    given to ``SparkContext.setCheckpointDir``. It stays the same in every
+    session with that setting, so stream progress, models and stores are found
+    again. Only a local-mode session without either gets a fresh private folder;
+    a cluster session without one is an error, since executors cannot share a
+    machine-local folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
-        if conf_dir:
-            sc.setCheckpointDir(conf_dir)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if configured:
+            sc.setCheckpointDir(configured)
         elif sc.master.startswith("local"):
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="somnus-"))
         else:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        current = sc.getCheckpointDir()
-    return current
+    # Spark keeps each session's own checkpoints in a random folder below the one it was given.
+    return configured or os.path.dirname(sc.getCheckpointDir())
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
