@@ -26,5 +26,5 @@ def to_number(text: Column) -> Column:
 
 def exact_decimal(value: Column) -> Column:
     """A double as a fixed-point decimal, so sums do not depend on the order
-    of addition and equal inputs give bit-equal means."""
-    return value.cast("decimal(24,10)")
+    of addition and equal inputs give bit-equal means; null beyond its range."""
+    return value.try_cast("decimal(24,10)")

@@ -80,11 +80,9 @@ def train_subject(pdf: pd.DataFrame, grid: tuple, default_threshold: float) -> p
     med, mean, scale, coef, b = _fit(x_fit, y_fit)
     p_val = _proba(part["validation"][cols].to_numpy(float), med, mean, scale, coef, b)
     y_val = part["validation"]["good_night"].to_numpy(int)
-    best_t, best_acc = default_threshold, 0.0
-    for t in grid:
-        acc = float(((p_val >= t).astype(int) == y_val).mean()) if len(y_val) else 0.0
-        if acc > best_acc:
-            best_acc, best_t = acc, float(t)
+    # Right answers on the validation days for every threshold of the grid at once.
+    right = ((p_val[None, :] >= np.asarray(grid)[:, None]) == (y_val == 1)).sum(axis=1)
+    best_t = float(grid[right.argmax()]) if right.any() else default_threshold
     med, mean, scale, coef, b = _fit(train[cols].to_numpy(float), train["good_night"].to_numpy(int))
     y_test = part["test"]["good_night"].to_numpy(int)
     pred = (_proba(part["test"][cols].to_numpy(float), med, mean, scale, coef, b) >= best_t).astype(int)
@@ -126,10 +124,10 @@ def personal_summary(bundles: DataFrame) -> DataFrame:
 
 
 def save_personal_bundles(bundles: DataFrame, path: str) -> None:
-    """One bundle per subject, stored as a table partitioned by subject."""
-    bundles.withColumn("features", F.array(*[F.lit(f) for f in MODEL_FEATURES])).write.mode(
-        "overwrite"
-    ).partitionBy("subject_id").parquet(path)
+    """One row per subject, sorted within files so that a subject's bundle is found by its id."""
+    bundles.withColumn("features", F.array(*[F.lit(f) for f in MODEL_FEATURES])).sortWithinPartitions(
+        "subject_id"
+    ).write.mode("overwrite").parquet(path)
 
 
 # The grouped functions above run on executors; shipping this module's code

@@ -32,9 +32,10 @@ def heart_rate_quantiles(samples: DataFrame, cfg: PipelineConfig = DEFAULT_CONFI
 
 
 def distinct_sources(records: DataFrame) -> DataFrame:
+    """Distinct sources and devices per subject. A subject has few of either, so
+    exact counts over the distinct pairs cost no more than a sketch."""
     return records.groupBy("subject_id").agg(
-        F.approx_count_distinct("source_name", 0.01).alias("n_sources"),
-        F.approx_count_distinct("device", 0.01).alias("n_devices"),
+        F.count_distinct("source_name").alias("n_sources"), F.count_distinct("device").alias("n_devices"),
     )
 
 

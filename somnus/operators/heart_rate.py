@@ -22,7 +22,8 @@ def night_heart_rate(samples: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,
     ``min_night_samples``. Dates with only daytime samples keep a row.
 
     The mean is taken over fixed-point decimals so equal inputs give equal
-    means whatever the order of summation (needed by the stuck-sensor check).
+    means whatever the order of summation (needed by the stuck-sensor check);
+    a date with a value too large for them has the mean of its doubles.
     With ``by_sleep_date`` samples before noon count toward the previous date.
     """
     hr = valid_heart_rate(samples, cfg)
@@ -35,9 +36,11 @@ def night_heart_rate(samples: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG,
         key = F.col("local_date").alias(name)
     df = hr.groupBy("subject_id", key).agg(
         F.count_if(night).alias("n_night"),
-        F.avg(F.when(night, exact_decimal(F.col("value_num")))).alias("_avg"),
+        F.avg(F.when(night, exact_decimal(F.col("value_num")))).cast("double").alias("_exact"),
+        F.count(F.when(night, exact_decimal(F.col("value_num")))).alias("_n_exact"),
+        F.avg(F.when(night, F.col("value_num"))).alias("_plain"),
     )
-    avg = F.when(F.col("n_night") >= cfg.min_night_samples, F.col("_avg").cast("double"))
+    avg = F.when(F.col("n_night") >= cfg.min_night_samples, F.when(F.col("_n_exact") == F.col("n_night"), F.col("_exact")).otherwise(F.col("_plain")))
     return df.select("subject_id", name, F.col("n_night").cast("bigint").alias("n_night"),
                      avg.alias("hr_night_avg"))
 

@@ -38,12 +38,13 @@ def sleep_segments_from_uploads(upload_samples: DataFrame, cfg: PipelineConfig =
 
 
 def nightly_sleep_mixed(segments: DataFrame) -> DataFrame:
-    """Nights from timed files by island rules, nights only duration-only
-    files cover by summed durations."""
+    """Nights of timed files by island rules plus those of duration-only files by
+    summed durations. A night that both kinds cover has the minutes of both, as
+    segments without an end can't be checked for overlap."""
     timed = nightly_sleep(segments.where(F.col("has_end")))
     untimed = nightly_sleep_from_durations(segments.where(~F.col("has_end")))
-    only_untimed = untimed.join(timed.select(*NIGHT_KEY), list(NIGHT_KEY), "left_anti")
-    return timed.unionByName(only_untimed)
+    measures = [c for c in timed.columns if c not in NIGHT_KEY]
+    return timed.unionByName(untimed).groupBy(*NIGHT_KEY).agg(*[F.sum(c).alias(c) for c in measures])
 
 
 def merge_intervals(df: DataFrame, by: list[str], start: str = "ts_start", end: str = "ts_end") -> DataFrame:
@@ -218,11 +219,10 @@ def sleep_regularity(bed_wake: DataFrame) -> DataFrame:
     Clock times are minutes after noon of the night's date, so a bedtime
     just after midnight stays close to one just before it.
     """
-    noon = F.to_timestamp_ntz(F.date_format("sleep_date", "yyyy-MM-dd 12:00:00"))
-
     def mins(c):
-        # Both sides are wall clocks, so the difference ignores the session zone.
-        return (F.unix_micros(F.col(c).cast("timestamp")) - F.unix_micros(noon.cast("timestamp"))) / 6e7
+        # From the parts of the wall clock, so no time zone and no clock change plays a part.
+        days = F.date_diff(F.col(c).cast("date"), "sleep_date")
+        return days * 1440.0 + F.hour(c) * 60 + F.minute(c) + F.second(c) / 60.0 - 720
 
     df = bed_wake.select(
         "subject_id", F.date_trunc("week", F.col("sleep_date")).cast("date").alias("week_start"),

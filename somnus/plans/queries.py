@@ -17,14 +17,16 @@ from somnus.config import DAILY_COLUMNS, DEFAULT_CONFIG, MODEL_FEATURES, SLEEP_A
 from somnus.functions import sleep_stage
 from somnus.models import bundle as bundles
 from somnus.models import personal, regression, scoring
+from somnus.models.classifier import NoEligibleSubjects
 from somnus.models.metrics import classification_report as report_from_confusion
 from somnus.operators import activity, cleaning, daily as daily_ops, features, heart_rate, inventory, profiling
 from somnus.operators import approx, sleep
+from somnus.operators.quality import monthly_data_quality, resting_trend
 from somnus.operators.requests import feature_columns, request_features as request_feature_rows
 from somnus.operators.requests import validate_requests as validate
 from somnus.plans import pipeline as P
 from somnus.plans import incremental, streams, training
-from somnus.session import dataset_dir
+from somnus.session import dataset_dir, path_exists
 from somnus.sources import records as rec
 from somnus.sources import uploads as up
 from somnus.sources.requests import parse_requests as parse
@@ -280,14 +282,23 @@ def train_night_classifier(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG):
     """Store the daily table, train from it and save the bundle."""
     daily_path = run_dir(spark, root, "daily")
     training.write_daily(P.daily_with_flags(spark, root, cfg), daily_path)
-    return training.train_and_save(spark, daily_path, run_dir(spark, root, "bundle"), cfg)
+    return training.train_and_save(spark, daily_path, bundle_path(spark, root, cfg), cfg)
+
+
+def bundle_path(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG) -> str:
+    """Where the model of this version of the input is kept."""
+    return run_dir(spark, root, "bundle", os.path.basename(P.sample_store_path(spark, root, cfg)))
 
 
 def ensure_bundle(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG) -> str:
-    """Path of a complete bundle for ``root``, training one if none exists."""
-    path = run_dir(spark, root, "bundle")
+    """Path of the input's bundle, trained now if there is none yet. It stays
+    without a bundle when no subject has enough days to learn from."""
+    path = bundle_path(spark, root, cfg)
     if bundles.load_bundle(spark, path) is None:
-        train_night_classifier(spark, root, cfg)
+        try:
+            train_night_classifier(spark, root, cfg)
+        except NoEligibleSubjects:
+            pass
     return path
 
 
@@ -315,9 +326,13 @@ def model_info(spark, root):
     return bundles.model_info(spark, bundles.load_bundle(spark, ensure_bundle(spark, root)))
 
 
+def _regression_path(spark, root):
+    return run_dir(spark, root, "score_regression", os.path.basename(P.sample_store_path(spark, root)))
+
+
 def score_regression_check(spark, root):
     """Fit the score regressor, store its test predictions and report the error."""
-    path = run_dir(spark, root, "score_regression")
+    path = _regression_path(spark, root)
     preds, counts = regression.regression_run(_daily(spark, root))
     preds.write.mode("overwrite").parquet(os.path.join(path, "predictions"))
     counts.write.mode("overwrite").parquet(os.path.join(path, "counts"))
@@ -329,19 +344,34 @@ def score_regression_check(spark, root):
 def error_by_imputation(spark, root):
     """Split the stored regressor's test error by the imputed flag (fitting
     the regressor first when no stored predictions exist)."""
-    path = os.path.join(run_dir(spark, root, "score_regression"), "predictions")
-    try:
-        preds = spark.read.parquet(path)
-    except Exception:
+    path = os.path.join(_regression_path(spark, root), "predictions")
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
         score_regression_check(spark, root).collect()
-        preds = spark.read.parquet(path)
-    return regression.error_by_imputation(preds)
+    return regression.error_by_imputation(spark.read.parquet(path))
 
 
 def personal_classifiers(spark, root):
     path = run_dir(spark, root, "personal_bundles")
-    personal.save_personal_bundles(personal.personal_classifiers(_daily(spark, root)), path)
-    return personal.personal_summary(spark.read.parquet(path))
+    models = personal.personal_classifiers(_daily(spark, root))
+    personal.save_personal_bundles(models, path)
+    return personal.personal_summary(spark.read.schema(models.schema).parquet(path))
+
+
+def resting_heart_rate_trend(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG):
+    samples = P.samples(spark, root, cfg)
+    return resting_trend(samples, heart_rate.mask_frozen(heart_rate.night_heart_rate(samples, cfg), run=cfg.frozen_run), cfg)
+
+
+def subject_data_quality(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG):
+    samples = P.samples(spark, root, cfg)
+    frozen = heart_rate.frozen_flags(heart_rate.night_heart_rate(samples, cfg), run=cfg.frozen_run).where("frozen")
+    return monthly_data_quality(P.assembled(spark, root, cfg), frozen, cfg)
+
+
+def daily_table_csv(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG):
+    path = run_dir(spark, root, "daily_csv")
+    training.write_daily_csv(build_daily_table(spark, root, cfg), path)
+    return training.read_daily_csv(spark, path)
 
 
 # Requests ------------------------------------------------------------------
@@ -481,4 +511,4 @@ def refresh_daily_for_new_exports(spark, root, cfg: PipelineConfig = DEFAULT_CON
     incremental.apply_pending_exports(
         spark, P.records(spark, root), read_table(spark, root, "exports"), store, with_daily=True, cfg=cfg
     )
-    return spark.read.parquet(store.daily).select("subject_id", *DAILY_COLUMNS)
+    return incremental.stored_daily(spark, store)

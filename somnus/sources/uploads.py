@@ -22,8 +22,6 @@ from somnus.sources.records import with_local_time
 # Delimiters in the order they are tried: name, character.
 DELIMITERS = (("comma", ","), ("semicolon", ";"), ("tab", "\t"))
 ROLES = ("ts_start", "ts_end", "duration_sec", "value", "source")
-# A delimiter counts only outside double quotes: an even number of quotes follows it.
-_OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def clean_line(line: Column) -> Column:
@@ -31,33 +29,26 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
 
 
-def split_fields(line: Column, delim: str) -> Column:
-    """CSV fields of a line: split on delimiters outside double quotes, then
-    unquote each field (a doubled quote inside stands for one quote)."""
-    raw = F.split(line, re.escape(delim) + _OUTSIDE_QUOTES, -1)
-
-    def unquote(x: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
-        return F.when(x.rlike(r'^".*"$'), inner).otherwise(x)
-
-    return F.transform(raw, unquote)
-
+def field_pattern(delim: str) -> str:
+    """Regex matching one CSV field per match, in a line with a delimiter put in front.
 
-def field_count(line: Column, delim: str) -> Column:
-    """Number of CSV fields, delimiters inside double quotes not counted."""
-    return F.size(F.split(line, re.escape(delim) + _OUTSIDE_QUOTES, -1))
+    A quoted field is a row of quoted runs, since a doubled quote ends one and
+    starts the next. Possessive quantifiers keep the match iterative however
+    long a field is.
+    """
+    d = re.escape(delim)
+    return f'{d}((?:"[^"]*+")++|[^{d}]*+)'
 
 
-def field_pattern(delim: str) -> str:
-    """Regex matching one CSV field per match (quoted, or up to the next delimiter)."""
-    d = re.escape(delim)
-    return f'(?:^|{d})("(?:[^"]|"")*"|[^{d}]*)'
+def raw_fields(line: Column, delim: str) -> Column:
+    """The CSV fields of a line as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(delim), line), F.lit(field_pattern(delim)), F.lit(1))
 
 
 def unquote(x: Column) -> Column:
     """A field without its surrounding quotes; a doubled quote inside is one quote."""
-    inner = F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
-    return F.when(x.rlike(r'^".*"$'), inner).otherwise(x)
+    inner = F.regexp_replace(F.regexp_extract(x, r'(?s)^"(.*)"$', 1), '""', '"')
+    return F.when(x.rlike(r'(?s)^".*"$'), inner).otherwise(x)
 
 
 def upload_dialects(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -67,7 +58,7 @@ def upload_dialects(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     delim_name = F.lit(None).cast("string")
     delim_char = F.lit(None).cast("string")
     for name, ch in reversed(DELIMITERS):
-        fits = field_count(F.col("header"), ch) >= 3
+        fits = F.size(raw_fields(F.col("header"), ch)) >= 3
         delim_name = F.when(fits, F.lit(name)).otherwise(delim_name)
         delim_char = F.when(fits, F.lit(ch)).otherwise(delim_char)
     df = uploads.select("upload_id", "subject_id", "record_type").join(header, "upload_id", "left")
@@ -77,7 +68,7 @@ def upload_dialects(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     df = df.withColumn("delimiter", delim_name).withColumn("_delim", delim_char).withColumn("_pattern", pattern)
     names = F.lit(None).cast("array<string>")
     for _, ch in DELIMITERS:
-        names = F.when(F.col("_delim") == ch, split_fields(F.col("header"), ch)).otherwise(names)
+        names = F.when(F.col("_delim") == ch, F.transform(raw_fields(F.col("header"), ch), unquote)).otherwise(names)
     df = df.withColumn("header_names", names)
     low = F.transform(F.col("header_names"), lambda x: F.lower(F.trim(x)))
     df = df.withColumn("_low", low)
@@ -126,7 +117,7 @@ def load_csv_uploads(uploads: DataFrame, lines: DataFrame, cfg: PipelineConfig =
     fields = F.lit(None).cast("array<string>")
     for name, ch in DELIMITERS:
         fields = F.when(F.col("_pattern") == field_pattern(ch),
-                        F.regexp_extract_all(F.col("_line"), F.lit(field_pattern(ch)), F.lit(1))).otherwise(fields)
+                        raw_fields(F.col("_line"), ch)).otherwise(fields)
     df = df.withColumn("_fields", fields)
     value = _pick(F.col("_fields"), F.col("value_pos"))
     parsed = F.struct(
