@@ -11,7 +11,6 @@ of two, so nothing is padded.
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 
@@ -25,7 +24,6 @@ from tokenizers import Tokenizer
 SHARD_DOCS, SHARD_TOKENS = 4096, 3_000_000
 #: Rarest terms of a seed that search for its neighbours.
 QUERY_TERMS = 6
-_UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
 _K1, _B = 1.2, 0.75
 
 
@@ -65,34 +63,52 @@ class Encoder:
     Such tokenizers split a text before a space or line break that stands
     between two other characters. So the ids of a text are those of its words,
     each with the mark before it. Texts with other white space are encoded as a
-    whole.
+    whole. Of the words seen, the last ``keep`` to twice as many are remembered.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 300_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._keep, self._known = keep, {}
+        self._keep, self._known, self._before = keep, {}, {}
+        [self._break] = self._tokenizer.encode("\n", add_special_tokens=False).ids
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[array]:
+        return [array("I", e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as unsigned 32-bit integers."""
         if len(self._known) > self._keep:
-            self._known = {}
-        known, words, uneven = self._known, [], []
-        for i, text in enumerate(texts):
-            if _UNEVEN.search(text):
-                uneven.append(i)
-                words.append([])
-            else:
-                words.append(_keys(text))
-        new = list(set().union(*words) - known.keys())
-        known.update(zip(new, self._whole([w[1:] if w[:1] == " " else w if w[:1] == "\n" else " " + w for w in new])))
-        ids = [b"".join(map(known.__getitem__, w)) for w in words]
-        for i, content in zip(uneven, self._whole([texts[i] for i in uneven])):
-            ids[i] = content
-        return ids
+            self._known, self._before = {}, self._known
+        known, before = self._known, self._before
+        words = [_keys(t) for t in texts]
+        new = set().union(*words).difference(known)
+        again = new & before.keys()
+        known.update((w, before[w]) for w in again)
+        self._learn(list(new - again))
+        out = []
+        for text, keys in zip(texts, words):
+            ids = [known[k] for k in keys]
+            out.append(self._ids([text])[0].tobytes() if None in ids else b"".join(ids))
+        return out
+
+    def _learn(self, keys: list[str]) -> None:
+        """Encode words many at a time, as lines of a text; None marks those beside other white space."""
+        bodies = [k[1:] if k[:1] in (" ", "\n") else k for k in keys]
+        odd = [not b or b[0].isspace() or b[-1].isspace() for b in bodies]
+        self._known.update((k, None) for k, o in zip(keys, odd) if o)
+        self._known[" "] = b""  # a text may begin with a space or line break
+        # a first word and one after a line break have no space before them
+        plain = [(k, b if k[:1] in (" ", "\n") else " " + b) for k, b, o in zip(keys, bodies, odd) if not o]
+        groups = [plain[i:i + 200] for i in range(0, len(plain), 200)]
+        line_break = array("I", [self._break]).tobytes()
+        for group, ids in zip(groups, self._ids(["\n".join(b for _, b in g) for g in groups])):
+            content = ids.tobytes()
+            ends = [*np.flatnonzero(np.frombuffer(content, np.uint32) == self._break).tolist(), len(ids)]
+            start = 0
+            for (key, _), end in zip(group, ends):
+                own = content[4 * start:4 * end]
+                self._known[key] = line_break + own if key[:1] == "\n" else own
+                start = end + 1
 
 
 def _keys(text: str) -> list[str]:
