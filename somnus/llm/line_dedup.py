@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from somnus.llm.storage import stored
 from somnus.llm.words import _BASE, _INVERSE, Words, _power_table, mix, word_blocks
 
 _LAST = (1 << 63) - 1
@@ -36,7 +37,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     docs = docs.drop("removed")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     units = docs.select(rank.alias("doc"), "text").mapInArrow(_digests, "digest long, doc long")
-    first = units.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("digest", "first")
+    # stored, so that the join below may split a digest that many documents have
+    first = stored(units.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("digest", "first"))
     repeated = (units.join(first, "digest").where("doc > first")
                 .groupBy("doc").agg(F.collect_set("digest").alias("_repeated")))  # at most the units of one document
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", _SPANS)])
@@ -66,6 +68,11 @@ def _digests(batches):
         doc = batch.column("doc").to_numpy()
         for block in word_blocks(batch.column("text")):
             digest, _, row = _units(block)
+            order = np.lexsort((row, digest))  # a unit that a document repeats counts once
+            digest, row = digest[order], row[order]
+            new = np.ones(len(row), bool)
+            new[1:] = (digest[1:] != digest[:-1]) | (row[1:] != row[:-1])
+            digest, row = digest[new], row[new]
             yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(doc[block.first_row + row])], ["digest", "doc"])
 
 
