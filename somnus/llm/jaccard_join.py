@@ -47,14 +47,9 @@ def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int =
     64-bit hashes.
     """
     docs = docs.select("doc_id", "text")
-    sets = stored(docs.mapInArrow(_summaries(shingle_words), "doc_id long, n_shingles long, node long"))
+    sets = stored(docs.mapInArrow(_summaries(shingle_words), "doc_id long, n_shingles long, node long, p0 long, p1 long, p2 long, p3 long"))
+    nodes = stored(sets.where("n_shingles > 0").groupBy("node", F.col("n_shingles").alias("n"), "p0", "p1", "p2", "p3").agg(F.min("doc_id").alias("doc_id")))
     shared = _shared_signatures(docs, shingle_words, percent)
-    # the shingle sets of the nodes that share a signature, from one document each
-    first = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(shared.select("node").distinct(), "node", "left_semi").select("doc_id")
-    members = stored(docs.join(wanted, "doc_id", "left_semi")
-                     .mapInArrow(_full_sets(shingle_words), "node long, n long, p0 long, p1 long, p2 long, p3 long, shingles binary")
-                     .dropDuplicates(["node"]))
 
     # every node against the one of its signature that shares most
     rank = F.struct(F.col("n_shared"), F.col("node"))
@@ -62,18 +57,17 @@ def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int =
     leaders = shared.join(weight, "node").groupBy("signature").agg(F.max(rank).getField("node").alias("leader"))
     pairs = (shared.join(leaders, "signature").where("node <> leader")
              .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-    links = stored(_verified(_within_bound(pairs, members, percent), members, percent))
+    links = _verified(_within_bound(pairs, nodes, percent), docs, nodes, shingle_words, percent)
     roots = connected_components(links)
 
     # what is left: nodes that share a signature but lie in different components
     placed = stored(shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     open_ = placed.groupBy("signature").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("signature")
-    small = members.drop("shingles")
-    rest = placed.join(open_, "signature", "left_semi").join(small, "node")
+    rest = placed.join(open_, "signature", "left_semi").join(nodes.drop("doc_id"), "node")
     x, y = (rest.select([F.col(c).alias(f"{side}_{c}") for c in rest.columns]) for side in "xy")
     pairs = (x.join(y, (F.col("x_signature") == F.col("y_signature")) & (F.col("x_root") < F.col("y_root")) & _bound("x_", "y_", percent))
              .select(F.col("x_node").alias("a"), F.col("y_node").alias("b")).distinct())
-    more = _verified(pairs, members, percent)
+    more = _verified(pairs, docs, nodes, shingle_words, percent)
     roots = connected_components(links.unionByName(more))
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
@@ -88,15 +82,19 @@ def _bound(x: str, y: str, percent: int):
     return differ * (100 + percent) <= (F.col(f"{x}n") + F.col(f"{y}n")) * (100 - percent)
 
 
-def _within_bound(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    small = members.drop("shingles")
-    x, y = (small.select([F.col(c).alias(f"{side}_{c}") for c in small.columns]) for side in "xy")
+def _within_bound(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    x, y = (nodes.drop("doc_id").select([F.col(c).alias(f"{side}_{c}") for c in nodes.columns if c != "doc_id"]) for side in "xy")
     return (pairs.join(x, F.col("a") == F.col("x_node")).join(y, F.col("b") == F.col("y_node"))
             .where(_bound("x_", "y_", percent)).select("a", "b"))
 
 
-def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the similarity."""
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets reach the similarity. Only texts of
+    nodes in ``pairs`` are read again, one document for each."""
+    pairs = stored(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(nodes.join(wanted, "node", "left_semi").select("doc_id"))
+    members = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(shingle_words), "node long, shingles binary"))
     x = members.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     y = members.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
 
@@ -104,13 +102,24 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = _unpacked(x.as_buffer()), _unpacked(y.as_buffer())
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 common = int((y[at] == x).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
+    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
+
+
+def _packed(value: np.ndarray) -> bytes:
+    """Ascending shingle hashes by their upper 48 bits, which are enough to compare two sets."""
+    return (value >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(content) -> np.ndarray:
+    out = np.zeros((len(content) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(content, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
 
 
 def _shared_signatures(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -162,13 +171,21 @@ def _nodes(value: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _summaries(size: int):
+    """Number of shingles, set hash and 256 parity bits of every text."""
     def run(batches):
         for batch in batches:
             for block in word_blocks(batch.column("text")):
                 value, bounds = _sets(block, size)
+                bit = np.uint64(1) << (value & np.uint64(63))
+                lane = (value >> np.uint64(6)) & np.uint64(3)
+                parity = []
+                for i in range(4):
+                    total = np.zeros(len(value) + 1, np.uint64)
+                    np.bitwise_xor.accumulate(np.where(lane == i, bit, np.uint64(0)), out=total[1:])
+                    parity.append(pa.array((total[bounds[1:]] ^ total[bounds[:-1]]).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(block.first_row, block.n_rows), pa.array(np.diff(bounds)), pa.array(_nodes(value, bounds))],
-                    ["doc_id", "n_shingles", "node"])
+                    [batch.column("doc_id").slice(block.first_row, block.n_rows), pa.array(np.diff(bounds)), pa.array(_nodes(value, bounds)), *parity],
+                    ["doc_id", "n_shingles", "node", "p0", "p1", "p2", "p3"])
 
     return run
 
@@ -178,17 +195,9 @@ def _full_sets(size: int):
         for batch in batches:
             for block in word_blocks(batch.column("text")):
                 value, bounds = _sets(block, size)
-                bit = np.uint64(1) << (value & np.uint64(63))
-                lane = (value >> np.uint64(6)) & np.uint64(3)
-                parity = []
-                for i in range(4):
-                    total = np.zeros(len(value) + 1, np.uint64)
-                    np.bitwise_xor.accumulate(np.where(lane == i, bit, np.uint64(0)), out=total[1:])
-                    parity.append(pa.array((total[bounds[1:]] ^ total[bounds[:-1]]).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_nodes(value, bounds)), pa.array(np.diff(bounds)), *parity,
-                     pa.array([value[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
-                    ["node", "n", "p0", "p1", "p2", "p3", "shingles"])
+                    [pa.array(_nodes(value, bounds)), pa.array([_packed(value[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
+                    ["node", "shingles"])
 
     return run
 
