@@ -47,8 +47,8 @@ def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int =
     64-bit hashes.
     """
     docs = docs.select("doc_id", "text")
-    sets = stored(docs.mapInArrow(_summaries(shingle_words), "doc_id long, n_shingles long, node long, p0 long, p1 long, p2 long, p3 long"))
-    nodes = stored(sets.where("n_shingles > 0").groupBy("node", F.col("n_shingles").alias("n"), "p0", "p1", "p2", "p3").agg(F.min("doc_id").alias("doc_id")))
+    sets = stored(docs.mapInArrow(_summaries(shingle_words), "doc_id long, n_shingles long, node long, p0 long, p1 long, p2 long, p3 long, parity binary"))
+    nodes = stored(sets.where("n_shingles > 0").groupBy("node", F.col("n_shingles").alias("n"), "p0", "p1", "p2", "p3").agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")))
     shared = _shared_signatures(docs, shingle_words, percent)
 
     # every node against the one of its signature that shares most
@@ -63,7 +63,7 @@ def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int =
     # what is left: nodes that share a signature but lie in different components
     placed = stored(shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     open_ = placed.groupBy("signature").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("signature")
-    rest = placed.join(open_, "signature", "left_semi").join(nodes.drop("doc_id"), "node")
+    rest = placed.join(open_, "signature", "left_semi").join(nodes.drop("doc_id", "parity"), "node")
     x, y = (rest.select([F.col(c).alias(f"{side}_{c}") for c in rest.columns]) for side in "xy")
     pairs = (x.join(y, (F.col("x_signature") == F.col("y_signature")) & (F.col("x_root") < F.col("y_root")) & _bound("x_", "y_", percent))
              .select(F.col("x_node").alias("a"), F.col("y_node").alias("b")).distinct())
@@ -71,7 +71,7 @@ def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int =
     roots = connected_components(links.unionByName(more))
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
-    placed = sets.join(roots, "node", "left").select("doc_id", "n_shingles", group.alias("group"))
+    placed = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select("doc_id", "n_shingles", group.alias("group"))
     smallest = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -83,15 +83,43 @@ def _bound(x: str, y: str, percent: int):
 
 
 def _within_bound(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    x, y = (nodes.drop("doc_id").select([F.col(c).alias(f"{side}_{c}") for c in nodes.columns if c != "doc_id"]) for side in "xy")
+    x, y = (nodes.select([F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "p0", "p1", "p2", "p3")]) for side in "xy")
     return (pairs.join(x, F.col("a") == F.col("x_node")).join(y, F.col("b") == F.col("y_node"))
             .where(_bound("x_", "y_", percent)).select("a", "b"))
 
 
+def _near(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the parity bits of full length allow. 256 bits say little
+    about long sets; these grow with the set, at a fiftieth of its size."""
+    x = nodes.select(F.col("node").alias("a"), F.col("n").alias("n_x"), F.col("parity").alias("x"))
+    y = nodes.select(F.col("node").alias("b"), F.col("n").alias("n_y"), F.col("parity").alias("y"))
+
+    def check(batches):
+        for batch in batches:
+            limit = (batch.column("n_x").to_numpy() + batch.column("n_y").to_numpy()) * (100 - percent)
+            keep = []
+            for x, y, most in zip(batch.column("x"), batch.column("y"), limit):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                size = min(len(x), len(y))
+                x, y = (np.bitwise_xor.reduce(z.reshape(-1, size), axis=0) for z in (x, y))
+                keep.append(int(np.bitwise_count(x ^ y).sum()) * (100 + percent) <= most)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "n_x", "n_y", "x", "y").mapInArrow(check, "a long, b long")
+
+
+def _parity(value: np.ndarray) -> bytes:
+    """Parity of the shingles at each of 2^k bits, at least as many as shingles.
+    A shingle's bit is its hash modulo 2^k, so halves fold onto each other by XOR."""
+    bits = max(256, 1 << int(len(value) - 1).bit_length() if len(value) else 0)
+    odd = np.bincount((value & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets reach the similarity. Only texts of
     nodes in ``pairs`` are read again, one document for each."""
-    pairs = stored(pairs)
+    pairs = stored(_near(pairs, nodes, percent))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = stored(nodes.join(wanted, "node", "left_semi").select("doc_id"))
     members = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets(shingle_words), "node long, shingles binary"))
@@ -184,8 +212,9 @@ def _summaries(size: int):
                     np.bitwise_xor.accumulate(np.where(lane == i, bit, np.uint64(0)), out=total[1:])
                     parity.append(pa.array((total[bounds[1:]] ^ total[bounds[:-1]]).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(block.first_row, block.n_rows), pa.array(np.diff(bounds)), pa.array(_nodes(value, bounds)), *parity],
-                    ["doc_id", "n_shingles", "node", "p0", "p1", "p2", "p3"])
+                    [batch.column("doc_id").slice(block.first_row, block.n_rows), pa.array(np.diff(bounds)), pa.array(_nodes(value, bounds)), *parity,
+                     pa.array([_parity(value[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
+                    ["doc_id", "n_shingles", "node", "p0", "p1", "p2", "p3", "parity"])
 
     return run
 
