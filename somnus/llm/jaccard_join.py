@@ -6,9 +6,11 @@ segments than that, so at least one segment is equal in both sets (pigeonhole),
 and equal segments are found by a shuffle on their hash:
 
 * Sets are grouped into size bands; H, and so the number of segments, depends on the band.
-* Long sets index whole segments. Segments of at most one shingle tell little
-  and would meet everywhere. W spare segments are added instead, and only sets
-  that hold more than W such weak segments index them.
+* Long sets index whole segments, and not all of them. With V + W spare segments,
+  two similar sets have V + W + 1 equal ones, so each set may leave out V and W by
+  an order that depends on the segments alone: what both keep still holds an equal
+  one. First go the V with the fewest shingles, then, once all are counted, the W
+  that most other sets hold. So lines that many texts share cost little.
 * Short sets have few segments, so a single changed word would spoil a large
   part of them. They take half as many segments and index each one's
   one-deletion neighbourhood: the segment and the segment less each shingle.
@@ -34,6 +36,8 @@ from somnus.llm.words import Words, mix, shingles, word_blocks
 
 #: Size bands ending at most here index one-deletion neighbourhoods.
 SHORT_SET = 48
+#: Spare segments of long sets, in percent of those that the pigeonhole needs.
+SMALL, FREQUENT = 15, 5
 
 
 def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -114,24 +118,31 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_signatures(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """(signature, node) for signatures of more than one node."""
-    every = docs.mapInArrow(_signatures(shingle_words, percent), "signature long, node long")
-    same = Window.partitionBy("signature")
-    return stored(every.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi"))
-                  .where("lo <> hi").select("signature", "node").distinct())
+    """(signature, node) for signatures of more than one node, less each set's most frequent ones."""
+    bands = _bands(percent)
+    every = docs.mapInArrow(_signatures(shingle_words, bands, percent), "signature long, node long, band int")
+    same, own = Window.partitionBy("signature"), Window.partitionBy("node", "band")
+    met = (every.select("*", F.min("node").over(same).alias("lo"), F.max("node").over(same).alias("hi"), F.count("*").over(same).alias("cost"))
+           .where("lo <> hi").select("signature", "node", "band", "cost").distinct())
+    frequent = F.array(*[F.lit(int(w)) for w in bands[:, 3]])
+    return stored(met.withColumn("place", F.row_number().over(own.orderBy(F.desc("cost"), "signature")))
+                  .where(F.col("place") > F.get(frequent, F.col("band"))).select("signature", "node"))
 
 
 def _bands(percent: int) -> np.ndarray:
-    """One row per size band: first size, segments, spare segments W, whether short, H.
+    """One row per size band: first size, segments, how many to leave out as the
+    smallest (V) and as the most frequent (W), whether short, H.
 
     A band reaches from s to s / t^2, so a partner lies in the same or the next band."""
     rows, low = [], 1
     while low < 1 << 40:
         high = max(low + 1, int(low * (100 / percent) ** 2), -(-low * 100 // percent) + 1)
         differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        short = high - 1 <= SHORT_SET
-        spare = 0 if short else -(-(differ + 1) // 4)
-        rows.append((low, (differ + 2) // 2 if short and differ else differ + 1 + spare, spare, short and differ > 0, differ))
+        if high - 1 <= SHORT_SET and differ:
+            rows.append((low, (differ + 2) // 2, 0, 0, 1, differ))
+        else:
+            small, frequent = (-(-(differ + 1) * share // 100) for share in (SMALL, FREQUENT))
+            rows.append((low, differ + 1 + small + frequent, small, frequent, 0, differ))
         low = high
     return np.array(rows, np.int64)
 
@@ -193,27 +204,27 @@ def _full_sets(size: int):
     return run
 
 
-def _signatures(size: int, percent: int):
-    bands = _bands(percent)
-
+def _signatures(size: int, bands: np.ndarray, percent: int):
     def run(batches):
         for batch in batches:
-            found = [pair for block in word_blocks(batch.column("text"))
-                     for pair in _block_signatures(*_sets(block, size), bands, percent)]
+            found = [part for block in word_blocks(batch.column("text"))
+                     for part in _block_signatures(*_sets(block, size), bands, percent)]
             if found:
                 # copies within a batch give each signature once
-                signature, node = (np.concatenate(x) for x in zip(*found))
+                signature, node, band = (np.concatenate(x) for x in zip(*found))
                 order = np.lexsort((node, signature))
-                signature, node = signature[order], node[order]
+                signature, node, band = signature[order], node[order], band[order]
                 first = np.ones(len(node), bool)
                 first[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(signature[first].view(np.int64)), pa.array(node[first])], ["signature", "node"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signature[first].view(np.int64)), pa.array(node[first]), pa.array(band[first].astype(np.int32))],
+                    ["signature", "node", "band"])
 
     return run
 
 
 def _block_signatures(value: np.ndarray, bounds: np.ndarray, bands: np.ndarray, percent: int):
-    """(signatures, nodes) of a block's sets under their own size band, and under
+    """(signatures, nodes, bands) of a block's sets under their own size band, and under
     the next one if a partner may lie there."""
     count, node = np.diff(bounds), _nodes(value, bounds)
     own = np.searchsorted(bands[:, 0], count, "right") - 1
@@ -221,10 +232,10 @@ def _block_signatures(value: np.ndarray, bounds: np.ndarray, bands: np.ndarray,
         band = own + step
         near = count * 100 // percent >= bands[band, 0]
         # where no difference is allowed, only equal sets link, and those are one node
-        rows = np.flatnonzero((count > 0) & near & (bands[band, 4] > 0))
+        rows = np.flatnonzero((count > 0) & near & (bands[band, 5] > 0))
         if not len(rows):
             continue
-        _, segments, spare, short, _ = bands[band[rows]].T
+        _, segments, small, _, short, _ = bands[band[rows]].T
         # the shingles of these rows, still ascending; a segment is a range of hashes
         size = count[rows]
         row = np.repeat(np.arange(len(rows)), size)
@@ -236,9 +247,9 @@ def _block_signatures(value: np.ndarray, bounds: np.ndarray, bands: np.ndarray,
         total = _sums(content, edges)
         of = np.repeat(np.arange(len(rows)), segments)
         key = mix((band[rows][of] << 32 | (np.arange(offset[-1]) - offset[of])).astype(np.uint64))
-        weak = (length <= 1) & (short[of] == 0)
-        many = np.bincount(of[weak], minlength=len(rows)) > spare
-        keep = ~weak | many[of]
-        yield mix(total + key)[keep], node[rows][of][keep]
+        by_length = np.argsort(of << 32 | length, kind="stable")
+        keep = np.ones(len(of), bool)
+        keep[by_length[np.arange(len(of)) - offset[of] < small[of]]] = False
+        yield mix(total + key)[keep], node[rows][of][keep], band[rows][of][keep]
         less = short[row] == 1
-        yield mix(total[flat] - content + key[flat])[less], node[rows][row][less]
+        yield mix(total[flat] - content + key[flat])[less], node[rows][row][less], band[rows][row][less]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in blocks of about so many bytes, so memory doesn't grow with a batch.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
