@@ -38,6 +38,8 @@ from somnus.llm.words import Words, mix, shingles, word_blocks
 SHORT_SET = 48
 #: Spare segments of long sets, in percent of those that the pigeonhole needs.
 SMALL, FREQUENT = 15, 5
+#: A Python worker sends signatures on when it holds so many.
+HELD_SIGNATURES = 400_000
 
 
 def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -207,22 +209,31 @@ def _full_sets(size: int):
 def _signatures(size: int, bands: np.ndarray, percent: int):
     def run(batches):
         for batch in batches:
-            found = [part for block in word_blocks(batch.column("text"))
-                     for part in _block_signatures(*_sets(block, size), bands, percent)]
+            found, held = [], 0
+            for block in word_blocks(batch.column("text")):
+                parts = list(_block_signatures(*_sets(block, size), bands, percent))
+                found, held = found + parts, held + sum(len(part[0]) for part in parts)
+                if held > HELD_SIGNATURES:
+                    yield _distinct(found)
+                    found, held = [], 0
             if found:
-                # copies within a batch give each signature once
-                signature, node, band = (np.concatenate(x) for x in zip(*found))
-                order = np.lexsort((node, signature))
-                signature, node, band = signature[order], node[order], band[order]
-                first = np.ones(len(node), bool)
-                first[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature[first].view(np.int64)), pa.array(node[first]), pa.array(band[first].astype(np.int32))],
-                    ["signature", "node", "band"])
+                yield _distinct(found)
 
     return run
 
 
+def _distinct(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The signatures of several blocks, so that copies close to each other give each only once."""
+    signature, node, band = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((node, signature))
+    signature, node, band = signature[order], node[order], band[order]
+    first = np.ones(len(node), bool)
+    first[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(signature[first].view(np.int64)), pa.array(node[first]), pa.array(band[first].astype(np.int32))],
+        ["signature", "node", "band"])
+
+
 def _block_signatures(value: np.ndarray, bounds: np.ndarray, bands: np.ndarray, percent: int):
     """(signatures, nodes, bands) of a block's sets under their own size band, and under
     the next one if a partner may lie there."""
