@@ -114,9 +114,9 @@ class TrainResult:
     prep: Preprocessing
     metrics: dict
     test_scored: DataFrame
-    boundaries: DataFrame
     n_train: int
     n_test: int
+    boundaries: DataFrame | None = None
 
 
 def split_features(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -136,6 +136,15 @@ def train_classifier(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) ->
     # Feature rows are one per subject and day; a partition per ~200k rows keeps
     # the many small statistics and optimizer jobs cheap.
     rows = all_rows.repartition(max(1, n // 200_000)).persist()
+    result = fit_splits(rows, cfg)
+    trained = rows.select("subject_id").distinct()
+    result.boundaries = with_good_label(daily).select("subject_id", "boundary").distinct().join(trained, "subject_id")
+    return result
+
+
+def fit_splits(rows: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> TrainResult:
+    """Fit on the ``fit`` rows, tune the threshold on ``validation``, refit on
+    both and evaluate on ``test``. ``rows`` is read many times, so persist it."""
     fit = rows.where(F.col("split") == "fit")
     val = rows.where(F.col("split") == "validation")
     train = rows.where(F.col("split").isin("fit", "validation"))
@@ -152,10 +161,7 @@ def train_classifier(daily: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) ->
         "prediction", (F.col("probability") >= F.lit(threshold)).cast("int")
     )
     metrics = confusion_metrics(test_scored).collect()[0].asDict()
-    trained = rows.select("subject_id").distinct()
-    boundaries = with_good_label(daily).select("subject_id", "boundary").distinct().join(trained, "subject_id")
     return TrainResult(
         model=model, threshold=threshold, thresholds=thresholds, first_model=first, first_prep=first_prep,
-        prep=prep, metrics=metrics, test_scored=test_scored, boundaries=boundaries,
-        n_train=prep.n_rows, n_test=int(metrics["n_test"]),
+        prep=prep, metrics=metrics, test_scored=test_scored, n_train=prep.n_rows, n_test=int(metrics["n_test"]),
     )

@@ -19,6 +19,7 @@ from somnus.models import bundle as bundles
 from somnus.models import personal, regression, scoring
 from somnus.models.classifier import NoEligibleSubjects
 from somnus.models.metrics import classification_report as report_from_confusion
+from somnus.models.walk_forward import walk_forward
 from somnus.operators import activity, cleaning, daily as daily_ops, features, heart_rate, inventory, profiling
 from somnus.operators import approx, sleep
 from somnus.operators.quality import monthly_data_quality, resting_trend
@@ -326,6 +327,11 @@ def model_info(spark, root):
     return bundles.model_info(spark, bundles.load_bundle(spark, ensure_bundle(spark, root)))
 
 
+def walk_forward_evaluation(spark, root):
+    """Quality of the classifier when each year is forecast from the years before."""
+    return walk_forward(training_features(spark, root))
+
+
 def _regression_path(spark, root):
     return run_dir(spark, root, "score_regression", os.path.basename(P.sample_store_path(spark, root)))
 
@@ -411,6 +417,17 @@ def score_requests_batch(spark, root):
     return scoring.score_requests(_requests(spark, root), bundle)
 
 
+def prediction_explanations(spark, root):
+    """How far each feature pushed every valid request towards a good or a bad night."""
+    return scoring.explain_requests(_requests(spark, root), bundles.load_bundle(spark, ensure_bundle(spark, root)))
+
+
+def prediction_outcomes(spark, root):
+    """Served predictions beside the nights they were about."""
+    bundle = bundles.load_bundle(spark, ensure_bundle(spark, root))
+    return scoring.prediction_outcomes(_requests(spark, root), bundle, good_night_labels(spark, root), chronological_splits(spark, root))
+
+
 def request_history_from_daily(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG):
     """Stand-in requests from each subject's own daily history, scored."""
     bundle = bundles.load_bundle(spark, ensure_bundle(spark, root))
