@@ -1,15 +1,17 @@
-"""Main text of web pages, from markup and from what a host's pages repeat.
-
-Each page becomes a stream of text blocks. Markup settles most of them: scripts,
-navigation, forms, notices, adverts, comments and the like go, and what stands
-in an article or main element is text, also where other pages quote it.
-
-Text outside both is judged by a suffix array over each host's pages. Every
-token starts a suffix; suffixes that agree in their first ``run_tokens`` tokens
-are neighbours in the array, and if they come from enough distinct pages, their
-common start is boilerplate. Spark groups the suffixes by host and that start,
-which gives the same runs as sorting them all, without one task per host. The
-covered tokens are removed, and the unique runs stay.
+"""Main text of web pages, from what a host's pages repeat and from markup.
+
+Each page becomes a stream of text blocks. Plain furniture goes: scripts,
+navigation, forms, notices, adverts, comments and the like. All other blocks are
+judged by a suffix array over each host's pages. Every token starts a suffix;
+suffixes that agree in their first ``run_tokens`` tokens are neighbours in the
+array, and if they come from enough distinct pages, their common start is
+boilerplate. Its tokens are removed, and the unique runs stay.
+
+Markup then overrules the array in one case: what stands in an article or main
+element is text, also where other pages quote it. So only starts that occur
+outside such elements are looked up, in the whole text of every page. Spark
+groups the suffixes by host and start, which gives the same runs as sorting them
+all, without one task per host.
 """
 
 from __future__ import annotations
@@ -23,12 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from somnus.llm.storage import stored
 from somnus.llm.words import shingles, word_blocks
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"'<]|"[^"<]*"|'[^'<]*')*+>|[^>]*(?:>|\Z))""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|hidden)(?=[\s=/>])(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.IGNORECASE)
 
+_BLOCKS = T.ArrayType(T.StructType([T.StructField("text", T.StringType()), T.StructField("main", T.BooleanType())]))
+_ARROW_BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_())]))
+_SUFFIX = "host string, page long, start long, at int"
+
 RAW = {"script", "style"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
@@ -49,40 +56,64 @@ def extract_main_text(pages: DataFrame, *, run_tokens: int = 8, min_pages: int =
     is replaced.
 
     Character references are decoded, white space within a block becomes one
-    space, and blocks are joined by one. A null or empty html gives an empty
-    text. Unmarked text counts as boilerplate where ``run_tokens`` tokens or
-    more occur on ``min_pages`` pages of the host with different text; copies
-    of a page are one page, and pages without a host are compared with each other.
+    space, and blocks are joined by one, in the page's order. A null or empty
+    html gives an empty text. Text outside article and main elements counts as
+    boilerplate where ``run_tokens`` tokens or more occur on ``min_pages`` pages
+    of the host with different text; copies of a page are one page, and pages
+    without a host are compared with each other.
     """
     pages = pages.drop("main_text")
-    schema = T.StructType([*pages.schema.fields, T.StructField("main_text", T.StringType()), T.StructField("_loose", T.StringType())])
+    schema = T.StructType([*pages.schema.fields, T.StructField("main_text", T.StringType()), T.StructField("_blocks", _BLOCKS)])
 
     def parse(batches):
         for batch in batches:
-            found = [page_text(h.as_py() or "") for h in batch.column(batch.schema.get_field_index("html"))]
-            columns = [pa.array([x[i] for x in found], pa.string()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "main_text", "_loose"])
+            found = [page_blocks(h.as_py() or "") for h in batch.column(batch.schema.get_field_index("html"))]
+            is_open = [not all(main for _, main in x) for x in found]
+            text = pa.array([None if o else " ".join(t for t, _ in x) for x, o in zip(found, is_open)], pa.string())
+            blocks = pa.array([[{"text": t, "main": m} for t, m in x] if o else None for x, o in zip(found, is_open)], _ARROW_BLOCKS)
+            yield pa.RecordBatch.from_arrays([*batch.columns, text, blocks], [*batch.schema.names, "main_text", "_blocks"])
 
     parsed = pages.mapInArrow(parse, schema)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    loose = parsed.where("_loose <> ''").select(host.alias("host"), F.xxhash64("_loose").alias("page"), F.col("_loose").alias("text")).distinct()
-    suffixes = loose.mapInArrow(_suffixes(run_tokens), "host string, page long, start long, at int")
-    repeated = suffixes.groupBy("host", "start").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages).select("host", "start")
+    page = F.xxhash64(F.coalesce("main_text", F.to_json("_blocks")))
+    part = lambda main: F.array_join(F.transform(F.filter("_blocks", lambda b: b["main"] == main), lambda b: b["text"]), " ")
+    # stored, so that Spark knows how few they are before it reads the other pages' text
+    judged = stored(parsed.where("_blocks is not null").select(host.alias("host"), page.alias("page"), part(False).alias("text"), part(True).alias("article")).distinct())
+    suffixes = judged.select("host", "page", "text").mapInArrow(_suffixes(run_tokens), _SUFFIX)
+    articles = parsed.where("main_text <> ''").select(host.alias("host"), page.alias("page"), F.col("main_text").alias("text"))
+    articles = articles.unionByName(judged.where("article <> ''").select("host", "page", F.col("article").alias("text")))
+    quoted = (articles.join(judged.select("host").distinct(), "host", "left_semi").mapInArrow(_suffixes(run_tokens), _SUFFIX)
+              .join(suffixes.select("host", "start").distinct(), ["host", "start"], "left_semi"))
+    repeated = (suffixes.unionByName(quoted).groupBy("host", "start").agg(F.count_distinct("page").alias("n"))
+                .where(F.col("n") >= min_pages).select("host", "start"))
     covered = (suffixes.join(repeated, ["host", "start"]).groupBy("host", "page").agg(F.collect_set("at").alias("_covered"))
                .select(F.col("host").alias("_host"), F.col("page").alias("_page"), "_covered"))  # places within one page
-    # only unmarked text needs the host's other pages; all other pages are done
-    rest = parsed.where("main_text is null")
-    tokens = F.split("_loose", " ")
-    unique = F.filter(tokens, lambda t, i: ~F.coalesce(F.array_contains("_covered", i), F.lit(False)))
-    rest = (rest.withColumn("_h", host).withColumn("_p", F.xxhash64("_loose"))
+    rest = parsed.where("_blocks is not null")
+    rest = (rest.withColumn("_h", host).withColumn("_p", page)
             .join(covered, (F.col("_h") == F.col("_host")) & (F.col("_p") == F.col("_page")), "left")
-            .withColumn("main_text", F.array_join(unique, " ")))
-    return parsed.where("main_text is not null").drop("_loose").unionByName(rest.select(*pages.columns, "main_text"))
-
-
-def page_text(source: str) -> tuple[str | None, str]:
-    """The text of a page's article or main element, or null if it has none but
-    other text; and the page's text that markup leaves open."""
+            .select(*pages.columns, "_blocks", "_covered").mapInArrow(_unique_text, T.StructType([*pages.schema.fields, T.StructField("main_text", T.StringType())])))
+    return parsed.where("main_text is not null").drop("_blocks").unionByName(rest)
+
+
+def _unique_text(batches):
+    """Join each page's blocks, without the covered tokens of those outside its article."""
+    for batch in batches:
+        texts = []
+        for blocks, covered in zip(batch.column("_blocks").to_pylist(), batch.column("_covered").to_pylist()):
+            covered, at, kept = set(covered or ()), 0, []
+            for block in blocks:
+                tokens = block["text"].split(" ")
+                if not block["main"]:
+                    tokens, at = [t for i, t in enumerate(tokens, at) if i not in covered], at + len(tokens)
+                kept += tokens
+            texts.append(" ".join(kept))
+        names = [n for n in batch.schema.names if n not in ("_blocks", "_covered")]
+        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, "main_text"])
+
+
+def page_blocks(source: str) -> list[tuple[str, bool]]:
+    """The text blocks of a page that aren't furniture, each with whether it
+    stands in an article or main element."""
     blocks: list[tuple[str, bool]] = []
     parts: list[str] = []
     stack: list[tuple[str, bool, bool]] = []  # element, is furniture, is main text
@@ -143,9 +174,7 @@ def page_text(source: str) -> tuple[str | None, str]:
         if tag[3].endswith("/>") and name in ("svg", "math", "iframe"):
             pop_to(name)
     close_block()
-    text = " ".join(t for t, m in blocks if m)
-    loose = " ".join(t for t, m in blocks if not m)
-    return (text if text or not loose else None), loose
+    return blocks
 
 
 def _is_furniture(name: str, attributes: dict[str, str], in_main: bool) -> bool:

@@ -189,6 +189,17 @@ def test_unmarked_pages_lose_what_their_host_repeats(rows):
     assert got == dict(enumerate(own)) | {9: own[0], 10: frame}
 
 
+def test_text_beside_a_short_article_is_judged(rows):
+    rng = random.Random(8)
+    frame, cited = (" ".join(f"{word}{i}" for i in range(12)) for word in ("menu", "cited"))
+    quote, own = sentence(rng, 20), [sentence(rng, 30) for _ in range(4)]
+    pages = [(i, "https://h.org/1", f"<div>{frame}</div><article>Teaser {i} {cited}</article><div>{t}</div>") for i, t in enumerate(own)]
+    pages += [(8, "https://h.org/2", f"<article>{quote} {frame}</article>"), (9, "https://h.org/3", f"<div>{cited}</div><div>{quote}</div>")]
+    got = {r.page_id: r.main_text for r in extract_main_text(rows(pages, "page_id long, url string, html string")).collect()}
+    # repeats go outside articles, also where the others stand in articles, and stay within them
+    assert got == {i: f"Teaser {i} {cited} {t}" for i, t in enumerate(own)} | {8: f"{quote} {frame}", 9: quote}
+
+
 # URL filters ---------------------------------------------------------------
 
 def test_rules_count_as_of_the_fetch(rows):
