@@ -45,6 +45,16 @@ def test_repeated_passages_stay_only_where_they_come_first(rows):
         assert kept + (texts[i] or "")[at:] == (r.text or "")
 
 
+def test_repeats_are_cut_at_any_word_and_lines_at_any_length(rows):
+    rng = random.Random(4)
+    words = [[f"{name}{i}" for i in range(90)] for name in ("first", "second", "third", "fourth")]
+    passage, short, line = words[0][20:58], words[0][60:90], sentence(rng, 4)  # no sentence of the passage is whole
+    texts = {1: " ".join(words[0]), 2: " ".join(words[1][:40] + passage + words[1][40:]), 3: " ".join(words[2][:40] + short + words[2][40:]),
+             4: f"{line}\n{' '.join(words[3])}", 5: f"own\n{line}\nlast", 6: " ".join(["again"] * 100)}
+    got = {r.doc_id: r.text for r in drop_repeated_passages(rows([*texts.items()], TEXT)).collect()}
+    assert got == texts | {2: " ".join(words[1]), 5: "own\nlast", 6: "again " * 35}
+
+
 def test_repeated_rows_do_not_cut_each_other(rows):
     rng = random.Random(2)
     text = " ".join(sentence(rng, 20) for _ in range(3))
