@@ -1,9 +1,11 @@
 """Packing documents into token sequences of fixed length, related texts together.
 
-Documents are read in shards as they lie, without a shuffle. A shard's whole
+Documents first move to where related ones are: each goes by the rarest word that
+it shares with another document of the table, and words of many documents are
+split. Tasks then read them in that order, in shards. A shard's whole
 windows are sequences of their own. What remains of each document goes into an
 inverted index with BM25 weights; each sequence starts with the longest unused
-piece, its rarest terms fetch related unused pieces, and these fill the window
+piece, all its terms rank the other unused pieces, and these fill the window
 greedily, best first. The last one is cut to fit and its rest stays in the pool, so
 windows are full. A shard's last tokens form sequences whose lengths are powers
 of two, so nothing is padded.
@@ -18,12 +20,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from somnus.llm.storage import stored
+from somnus.llm.words import word_blocks
+
 #: A shard closes at so many documents or tokens.
 SHARD_DOCS, SHARD_TOKENS = 4096, 3_000_000
-#: Rarest terms of a seed that search for its neighbours.
-QUERY_TERMS = 6
+#: Words of more documents than a shard holds bring nothing together; those of over KEY_DOCS are split.
+KEY_DOCS = 256
 _K1, _B = 1.2, 0.75
 
 
@@ -53,10 +59,56 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, end_i
         pieces, number = _pack(shard, window, number)
         yield from _rows(shard, pieces, with_ids)
 
-    return docs.select("doc_id", "text").mapInArrow(run, (
+    return related_together(docs.select("doc_id", "text")).mapInArrow(run, (
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids array<int>" * with_ids))
 
 
+def related_together(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) dealt and sorted by the rarest word that each
+    shares with another; those without one lie anywhere."""
+    row = F.xxhash64("doc_id", "text")
+    texts = docs.select(row.alias("row"), "text")
+    counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(counts.where("n > 1"))
+    # at most the table's words divided by SHARD_DOCS
+    common = np.sort(np.array([r.word for r in counts.where(F.col("n") > SHARD_DOCS).select("word").toLocalIterator()], np.int64))
+    rarest = (texts.mapInArrow(_rare_words(common), "row long, word long").join(counts, "word")
+              .groupBy("row").agg(F.min(F.struct("n", "word")).alias("least")))
+    part = F.pmod("row", F.ceil(F.col("least.n") / KEY_DOCS))
+    keys = stored(rarest.select(F.col("row").alias("_row"), F.xxhash64("least.word", part).alias("_key")))
+    keyed = docs.withColumn("_own", row).join(keys, F.col("_own") == F.col("_row"), "left").withColumn("_key", F.coalesce("_key", "_own"))
+    return keyed.repartition("_key").sortWithinPartitions("_key", "_own").select("doc_id", "text")
+
+
+def _distinct_words(block) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes and rows of a block, each pair once, by word."""
+    word = block.hash.view(np.int64)
+    order = np.lexsort((block.row, word))
+    word, row = word[order], block.row[order]
+    new = np.ones(len(word), bool)
+    new[1:] = (word[1:] != word[:-1]) | (row[1:] != row[:-1])
+    return word[new], row[new]
+
+
+def _word_counts(batches):
+    for batch in batches:
+        for block in word_blocks(batch.column("text")):
+            word, n = np.unique(_distinct_words(block)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n.astype(np.int64))], ["word", "n"])
+
+
+def _rare_words(common: np.ndarray):
+    def run(batches):
+        for batch in batches:
+            ids = batch.column("row").to_numpy()
+            for block in word_blocks(batch.column("text")):
+                word, row = _distinct_words(block)
+                rare = ~np.isin(word, common)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[block.first_row + row[rare]]), pa.array(word[rare])], ["row", "word"])
+
+    return run
+
+
 class Encoder:
     """Byte-level BPE that encodes each different word once.
 
@@ -129,16 +181,24 @@ class _Index:
         df = np.diff(self.first)
         self.idf = np.where(df > 1, np.log1p((len(pieces) - df + 0.5) / (df + 0.5)), 0.0)
         self.weight = self.idf[term] * tf * (_K1 + 1) / (tf + _K1 * (1 - _B + _B * sizes[self.piece] / sizes.mean()))
+        # terms of many pieces have a row with all of them, which is faster to add up
+        often = np.flatnonzero(df * 8 > len(pieces))
+        self.row = np.full(len(df), -1)
+        self.row[often] = np.arange(len(often))
+        self.rows = np.zeros((len(often), len(pieces)), np.float32)
+        inside = self.row[term] >= 0
+        self.rows[self.row[term[inside]], self.piece[inside]] = self.weight[inside]
 
     def neighbours(self, ids: np.ndarray, free: np.ndarray) -> np.ndarray:
-        """Free pieces that share the rarest shared terms of ``ids``, best first."""
+        """Free pieces that share terms with ``ids``, best first."""
         terms = np.unique(ids)
-        terms = terms[np.argsort(-self.idf[terms], kind="stable")[:QUERY_TERMS]]
-        spans = [slice(self.first[t], self.first[t + 1]) for t in terms if self.idf[t] > 0]
-        if not spans:
-            return np.zeros(0, np.int64)
-        score = np.bincount(np.concatenate([self.piece[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), len(free)) * free
-        found = np.flatnonzero(score)
+        terms = terms[self.idf[terms] > 0]
+        often = self.row[terms]
+        score = self.rows[often[often >= 0]].sum(axis=0, dtype=np.float64)
+        spans = [slice(self.first[t], self.first[t + 1]) for t in terms[often < 0]]
+        if spans:
+            score += np.bincount(np.concatenate([self.piece[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), len(free))
+        found = np.flatnonzero(score * free)
         return found[np.argsort(-score[found], kind="stable")]
 
 
@@ -167,13 +227,13 @@ def _pack(shard: list[tuple[int, np.ndarray]], window: int, number: int) -> tupl
         chosen, room = [(seed, left[seed])], window - left[seed]
         free[seed] = False
         related = index.neighbours(shard[pool[seed]][1][start[seed]:start[seed] + left[seed]], free)
-        for j in related:
-            if left[j] <= room:
-                chosen.append((j, left[j]))
-                free[j] = False
-                room -= left[j]
-                if not room:
-                    break
+        fitting = related[left[related] <= room]
+        while room and len(fitting):
+            j = fitting[0]
+            chosen.append((j, left[j]))
+            free[j] = False
+            room -= left[j]
+            fitting = fitting[1:][left[fitting[1:]] <= room]
         # the best that is left is cut to fit; without a related one, whatever comes next
         rest = iter(related[free[related]] if room else ())
         ahead = at

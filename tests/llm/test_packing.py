@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from somnus.llm.packing import Encoder, pack_documents
+from somnus.llm.packing import Encoder, _Index, pack_documents, related_together
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.isfile(PATH), reason="needs TOKENIZER_DIR")
@@ -59,5 +59,23 @@ def test_related_texts_share_a_window(rows):
     assert all(follow[s.sequence_id] % 4 == s.doc_id % 4 for s in seeds[:2] if s.sequence_id in follow)
 
 
+def test_related_texts_meet_from_anywhere_in_the_table(rows, monkeypatch):
+    monkeypatch.setattr("somnus.llm.packing.SHARD_DOCS", 8)
+    rng = random.Random(2)
+    common = [f"word{i}" for i in range(20)]
+    data = [(i, " ".join([f"topic{i % 40}"] * 3 + rng.choices(common, k=30))) for i in range(80)]
+    shared = related_together(rows(data, "doc_id long, text string", 1)).collect()
+    at = {r.doc_id: k for k, r in enumerate(shared)}
+    assert len(at) == 80 and all(abs(at[i] - at[i + 40]) == 1 for i in range(40))
+
+
+def test_all_terms_of_a_seed_find_neighbours():
+    # the last pieces share only the seed's most frequent term
+    seed = np.arange(1, 18)
+    pieces = [seed, seed[:8], seed[8:], *[np.array([40 + i, *seed[8:9]]) for i in range(3)]]
+    found = _Index(pieces).neighbours(seed, np.array([False] + [True] * 5))
+    assert sorted(found.tolist()) == [1, 2, 3, 4, 5]
+
+
 def test_empty_table(rows):
     assert pack_documents(rows([], "doc_id long, text string"), PATH).count() == 0
