@@ -97,9 +97,15 @@ def compared_with_edits(docs: DataFrame) -> DataFrame:
     Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next (likeness to the edited text and to the next
     document). Null texts count as empty. Each doc_id should occur once; a
-    repeated one is compared with every row of the next.
+    repeated one is compared with every row of the next. Rows without a doc_id
+    have no next document: they get their own fingerprint, and null for all that
+    comes from the edited text or a comparison.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    unplaced = with_fingerprint(docs.where("doc_id is null"), "text", "own").select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.lit(None).cast("string").alias("edited_sha256"), as_text(F.col("own")).alias("fingerprint"),
+        F.lit(None).cast("string").alias("edited_fingerprint"), F.lit(None).cast("double").alias("near_edited"), F.lit(None).cast("double").alias("near_next"))
+    docs = docs.where("doc_id is not null")
     order = next_ids(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")))
     # only the characters that the previous document takes travel to it
     need = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
@@ -114,4 +120,5 @@ def compared_with_edits(docs: DataFrame) -> DataFrame:
     return (prints.join(order.select("doc_id", "next_id"), "doc_id").join(after, "next_id")
             .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
                     as_text(F.col("other")).alias("edited_fingerprint"),
-                    likeness(F.col("own"), F.col("other")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next")))
+                    likeness(F.col("own"), F.col("other")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+            .unionByName(unplaced))

@@ -133,6 +133,14 @@ def test_edited_texts_and_likeness(rows):
     assert len(one) == 1 and one[0].near_next == 1
 
 
+def test_rows_without_an_id_keep_their_fingerprint(rows):
+    got = compared_with_edits(rows([(1, "a b c d"), (2, "x y"), (None, "a b c d"), (None, None)], TEXT)).collect()
+    known = {r.doc_id: r for r in got if r.doc_id is not None}
+    unplaced = sorted((r for r in got if r.doc_id is None), key=lambda r: -r.n_chars)
+    assert known.keys() == {1, 2} and [r.fingerprint for r in unplaced] == [known[1].fingerprint, ""]
+    assert all(r[c] is None for r in unplaced for c in ("edited_sha256", "edited_fingerprint", "near_edited", "near_next"))
+
+
 # Archives ------------------------------------------------------------------
 
 def test_archives_read_back_what_was_written(spark, rows, tmp_path):
