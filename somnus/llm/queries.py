@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnus.llm import html_text, jaccard_join, line_dedup, mixing, order_minhash, packing, topk_search, toxicity, warc
+from somnus.llm import alignment, decontamination, html_text, jaccard_join, line_dedup, mixing, order_minhash, packing, topk_search, toxicity, warc
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -74,3 +74,18 @@ def main_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     pages = html_text.extract_main_text(_table(spark, tables, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How two tokenizers' tokens of every document correspond, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    aligned = alignment.align_tokenizers(_table(spark, tables, "documents"), *files)
+    return aligned.withColumn("groups_sha256", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document holds of the benchmark's items, in passages of ten words or more."""
+    overlap = decontamination.benchmark_overlap(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return overlap.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -1,7 +1,7 @@
 """Word positions and word hashes of whole text columns, computed with numpy.
 
-Words are runs of bytes other than ASCII white space (0x20 and 0x09-0x0D), so
-they never split a UTF-8 character. Texts are read straight from the Arrow
+Words are runs of bytes other than ASCII white space (0x20 and 0x09-0x0D) or the
+separators asked for, so they never split a UTF-8 character. Texts are read straight from the Arrow
 buffers; a null text has no words.
 """
 
@@ -81,24 +81,25 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def word_blocks(column: pa.Array, fold_case: bool = True) -> Iterator[Words]:
-    """The column's words, in blocks of whole rows."""
+def word_blocks(column: pa.Array, fold_case: bool = True, separators: np.ndarray = _SPACE) -> Iterator[Words]:
+    """The column's words, in blocks of whole rows. ``separators`` tells for each of
+    the 256 bytes whether it stands between words."""
     data, offsets = text_buffers(column)
     row = 0
     while row < len(column):
         last = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1
         last = min(max(last, row + 1), len(column))
-        yield _block(row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], fold_case)
+        yield _block(row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], fold_case, separators)
         row = last
 
 
-def _block(first_row: int, data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> Words:
+def _block(first_row: int, data: np.ndarray, offsets: np.ndarray, fold_case: bool, separators: np.ndarray) -> Words:
     n = len(data)
     edge = np.ones(n + 1, bool)
     edge[1:n] = False
     edge[offsets] = True
     gap = np.ones(n + 2, bool)
-    gap[1:n + 1] = _SPACE[data]
+    gap[1:n + 1] = separators[data]
     inside = ~gap[1:n + 1]
     start = np.flatnonzero(inside & (gap[:n] | edge[:n]))
     end = np.flatnonzero(inside & (gap[2:] | edge[1:])) + 1
