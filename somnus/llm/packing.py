@@ -7,23 +7,22 @@ windows are sequences of their own. What remains of each document goes into an
 inverted index with BM25 weights; each sequence starts with the longest unused
 piece, all its terms rank the other unused pieces, and these fill the window
 greedily, best first. The last one is cut to fit and its rest stays in the pool, so
-windows are full. A shard's last tokens form sequences whose lengths are powers
-of two, so nothing is padded.
+windows are full. What can't fill one, as a shard's last tokens, forms sequences whose
+lengths are powers of two, so nothing is padded.
 """
 
 from __future__ import annotations
 
 import zlib
-from array import array
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from somnus.llm.storage import stored
+from somnus.llm.vocabularies import byte_level
 from somnus.llm.words import word_blocks
 
 #: A shard closes at so many documents or tokens.
@@ -33,23 +32,25 @@ KEY_DOCS = 256
 _K1, _B = 1.2, 0.75
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, end_id: int = 0, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, end_id: int = 0, with_ids: bool = True, regroup: bool = True) -> DataFrame:
     """The pieces of all sequences: doc_id, start (tokens of the document before
     it), length, ids_crc32, doc_tokens, sequence_id, offset and, unless turned off, ids.
 
-    ``docs`` has doc_id and text, ``tokenizer`` is a tokenizer file that every
+    ``docs`` has doc_id and text, ``tokenizer`` is a byte-level BPE file that every
     executor finds under that path. A document's tokens are those of its whole
     text and ``end_id``; a null text has the latter alone. ``window`` is a power of
-    two. Repeated rows are packed each; no rows give no pieces.
+    two. Repeated rows are packed each; no rows give no pieces. No sequence holds
+    two copies of a text. Without ``regroup``, documents stay where and in which order
+    they are stored, as for a mixture that is already dealt into shards.
     """
     def run(batches):
-        encoder, shard, tokens, number = Encoder(tokenizer), [], 0, TaskContext.get().partitionId() << 36
+        encoder, shard, tokens, number = byte_level(tokenizer), [], 0, TaskContext.get().partitionId() << 36
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text")
             for start in range(0, batch.num_rows, 256):
                 encoded = encoder.encode([t or "" for t in texts.slice(start, 256).to_pylist()])
                 for doc_id, content in zip(ids.slice(start, 256).to_pylist(), encoded):
-                    content = np.append(np.frombuffer(content, np.uint32), np.uint32(end_id))
+                    content = np.append(content, np.uint32(end_id))
                     shard.append((doc_id, content))
                     tokens += len(content)
                     if len(shard) >= SHARD_DOCS or tokens >= SHARD_TOKENS:
@@ -59,7 +60,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, window: int = 1024, end_i
         pieces, number = _pack(shard, window, number)
         yield from _rows(shard, pieces, with_ids)
 
-    return related_together(docs.select("doc_id", "text")).mapInArrow(run, (
+    docs = docs.select("doc_id", "text")
+    return (related_together(docs) if regroup else docs).mapInArrow(run, (
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long" + ", ids array<int>" * with_ids))
 
 
@@ -109,67 +111,6 @@ def _rare_words(common: np.ndarray):
     return run
 
 
-class Encoder:
-    """Byte-level BPE that encodes each different word once.
-
-    Such tokenizers split a text before a space or line break that stands
-    between two other characters. So the ids of a text are those of its words,
-    each with the mark before it. Texts with other white space are encoded as a
-    whole. Of the words seen, the last ``keep`` to twice as many are remembered.
-    """
-
-    def __init__(self, path: str, keep: int = 300_000):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._keep, self._known, self._before = keep, {}, {}
-        [self._break] = self._tokenizer.encode("\n", add_special_tokens=False).ids
-
-    def _ids(self, texts: list[str]) -> list[array]:
-        return [array("I", e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as unsigned 32-bit integers."""
-        if len(self._known) > self._keep:
-            self._known, self._before = {}, self._known
-        known, before = self._known, self._before
-        words = [_keys(t) for t in texts]
-        new = set().union(*words).difference(known)
-        again = new & before.keys()
-        known.update((w, before[w]) for w in again)
-        self._learn(list(new - again))
-        out = []
-        for text, keys in zip(texts, words):
-            ids = [known[k] for k in keys]
-            out.append(self._ids([text])[0].tobytes() if None in ids else b"".join(ids))
-        return out
-
-    def _learn(self, keys: list[str]) -> None:
-        """Encode words many at a time, as lines of a text; None marks those beside other white space."""
-        bodies = [k[1:] if k[:1] in (" ", "\n") else k for k in keys]
-        odd = [not b or b[0].isspace() or b[-1].isspace() for b in bodies]
-        self._known.update((k, None) for k, o in zip(keys, odd) if o)
-        self._known[" "] = b""  # a text may begin with a space or line break
-        # a first word and one after a line break have no space before them
-        plain = [(k, b if k[:1] in (" ", "\n") else " " + b) for k, b, o in zip(keys, bodies, odd) if not o]
-        groups = [plain[i:i + 200] for i in range(0, len(plain), 200)]
-        line_break = array("I", [self._break]).tobytes()
-        for group, ids in zip(groups, self._ids(["\n".join(b for _, b in g) for g in groups])):
-            content = ids.tobytes()
-            ends = [*np.flatnonzero(np.frombuffer(content, np.uint32) == self._break).tolist(), len(ids)]
-            start = 0
-            for (key, _), end in zip(group, ends):
-                own = content[4 * start:4 * end]
-                self._known[key] = line_break + own if key[:1] == "\n" else own
-                start = end + 1
-
-
-def _keys(text: str) -> list[str]:
-    """The words of a text; the first has a space in front, those after a line break have that."""
-    words = text.replace("\n", " \n").split(" ")
-    words[0] = " " + words[0]
-    return words
-
-
 class _Index:
     """BM25 weights of the terms (token ids) of a shard's pieces."""
 
@@ -215,6 +156,8 @@ def _pack(shard: list[tuple[int, np.ndarray]], window: int, number: int) -> tupl
     start = np.array([len(shard[i][1]) // window * window for i in pool])
     left = np.array([len(shard[i][1]) for i in pool]) - start
     index = _Index([shard[i][1][s:] for i, s in zip(pool, start)])
+    text, copies = np.unique([zlib.crc32(shard[i][1]) << 32 | len(shard[i][1]) for i in pool], return_inverse=True, return_counts=True)[1:]
+    others = lambda pieces, j: pieces[text[pieces] != text[j]] if copies[text[j]] > 1 else pieces
     free = np.ones(len(pool), bool)
     order = np.argsort(-left, kind="stable")
     at = 0
@@ -226,27 +169,28 @@ def _pack(shard: list[tuple[int, np.ndarray]], window: int, number: int) -> tupl
         seed = order[at]
         chosen, room = [(seed, left[seed])], window - left[seed]
         free[seed] = False
-        related = index.neighbours(shard[pool[seed]][1][start[seed]:start[seed] + left[seed]], free)
+        related = others(index.neighbours(shard[pool[seed]][1][start[seed]:start[seed] + left[seed]], free), seed)
         fitting = related[left[related] <= room]
         while room and len(fitting):
             j = fitting[0]
             chosen.append((j, left[j]))
             free[j] = False
             room -= left[j]
-            fitting = fitting[1:][left[fitting[1:]] <= room]
+            fitting, related = others(fitting[1:][left[fitting[1:]] <= room], j), others(related, j)
         # the best that is left is cut to fit; without a related one, whatever comes next
         rest = iter(related[free[related]] if room else ())
-        ahead = at
+        ahead, inside = at, {text[j] for j, _ in chosen}
         while room:
-            j = next(rest, None)
+            j = next((j for j in rest if text[j] not in inside), None)
             if j is None:
-                while ahead < len(order) and not free[order[ahead]]:
+                while ahead < len(order) and (not free[order[ahead]] or text[order[ahead]] in inside):
                     ahead += 1
                 if ahead == len(order):
                     break
                 j = order[ahead]
             take = min(room, left[j])
             chosen.append((j, take))
+            inside.add(text[j])
             room -= take
             free[j] = take < left[j]
         # a full window is one sequence; the last tokens make sequences of falling powers of two

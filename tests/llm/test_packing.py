@@ -1,4 +1,4 @@
-"""Packing: every token lies in one piece, and the word-wise encoder equals the tokenizer."""
+"""Packing: every token lies in one piece, and the encoder equals the tokenizer's own library."""
 
 import os
 import random
@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from somnus.llm.packing import Encoder, _Index, pack_documents, related_together
+from somnus.llm.packing import _Index, pack_documents, related_together
+from somnus.llm.vocabularies import byte_level
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.isfile(PATH), reason="needs TOKENIZER_DIR")
@@ -26,9 +27,8 @@ def test_encoder_equals_tokenizer_on_odd_white_space():
     parts = ["a", "word", "it's", "'s", "1", "23", "é", "日本", "!?", ",", ".", " ", "  ", "\n", "\n\n", "\t", "\r\n", " ", "\x1c", "<|endoftext|>", "🙂"]
     texts = ["", " ", "\n", " a", "a ", "\na", "a\n", "a \nb"] + ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)]
     texts += [" ".join(rng.choices(parts[:11], k=9)) for _ in range(500)]
-    encoder = Encoder(PATH, keep=500)
-    got = [np.frombuffer(x, np.uint32).tolist() for i in range(0, len(texts), 100) for x in encoder.encode(texts[i:i + 100])]
-    assert got == whole(texts)
+    texts += ["x" * 5000, " " * 5000, "=" * 5000]
+    assert [ids.tolist() for ids in byte_level(PATH).encode(texts)] == whole(texts)
 
 
 def test_pieces_cover_every_token_once_without_padding(rows):
@@ -50,9 +50,22 @@ def test_pieces_cover_every_token_once_without_padding(rows):
     assert all(n & (n - 1) == 0 and n <= 256 for n in sizes)
 
 
+@pytest.mark.parametrize("regroup", [True, False])
+def test_no_sequence_holds_a_text_twice(rows, regroup):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(50)], k=rng.choice([5, 20, 90]))) for _ in range(60)]
+    copies = [*range(60)] * 2 + [0] * 30
+    pieces = pack_documents(rows([(i, texts[t]) for i, t in enumerate(copies)], "doc_id long, text string"), PATH, window=256, regroup=regroup).collect()
+    held = defaultdict(list)
+    for p in pieces:
+        held[p.sequence_id].append(copies[p.doc_id])
+    assert all(len(set(own)) == len(own) for own in held.values())
+    assert sum(p.length for p in pieces) == sum(len(ids) + 1 for ids in whole([texts[t] for t in copies]))
+
+
 def test_related_texts_share_a_window(rows):
     topics = {t: " ".join(f"{t}{i}" for i in range(12)) for t in ("kepler", "violin", "glacier", "tractor")}
-    data = [(i, topics[t]) for i, t in enumerate([*topics] * 2)]
+    data = [(i, f"{topics[t]} {i}") for i, t in enumerate([*topics] * 2)]
     pieces = pack_documents(rows(data, "doc_id long, text string", 1), PATH, window=128).collect()
     seeds = [p for p in pieces if p.offset == 0 and p.length > 30]
     follow = {p.sequence_id: p.doc_id for p in pieces if 0 < p.offset <= 64 and p.start == 0}
