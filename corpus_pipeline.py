@@ -47,8 +47,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pieces of sequences of 1024 tokens, with their token ids."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pieces of sequences of 1024 tokens, with their token ids; every task packs
+    the shards that it reads, so that the mixture stays as it was dealt."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), regroup=False)
 
 
 STAGES = [
