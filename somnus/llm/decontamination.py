@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from somnus.llm.bit_field import bit_field, listed
 from somnus.llm.storage import stored
 from somnus.llm.words import Words, mix, word_blocks
 
-#: The bit field has 32 to 64 bits for each fingerprint, up to this many (32 MB).
-MOST_BITS = 1 << 28
 #: Words are runs of digits, letters and characters beyond ASCII.
 _BETWEEN_WORDS = np.ones(256, bool)
 for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
@@ -43,7 +42,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, window: int = 10
     # items with the same windows are looked up together
     of_window = stored(windows.groupBy("size", "window").agg(F.array_sort(F.collect_set("item")).alias("items")).withColumn("item_set", F.xxhash64("items")))
     sizes = sorted(r.size for r in windows.select("size").distinct().collect())  # 1 to window
-    fields = spark.sparkContext.broadcast(_bit_field(windows))
+    fields = spark.sparkContext.broadcast(bit_field(windows.select("print")))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(rows.mapInArrow(_candidates(window, sizes, fields),
                                    "row long, doc_id long, n_words long, candidates array<struct<first:int,size:int,window:long>>"))
@@ -107,18 +106,6 @@ def _item_windows(window: int):
     return run
 
 
-def _bit_field(windows: DataFrame) -> np.ndarray:
-    """A bit for each fingerprint, at the place that its last bits name."""
-    n = windows.select("print").distinct().count()
-    bits = min(MOST_BITS, 64 << max(n, 1).bit_length() - 1)
-    place = F.col("print").bitwiseAND(F.lit(bits - 1))
-    words = (windows.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(print & 63 as int))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    field = np.zeros(bits // 64, np.int64)
-    field[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return field.view(np.uint64)
-
-
 def _candidates(window: int, sizes: list[int], fields):
     def run(batches):
         field = fields.value
@@ -128,8 +115,7 @@ def _candidates(window: int, sizes: list[int], fields):
                 for size in sizes:
                     whole, inside = _runs(block, size)
                     prints = _fingerprints(block, size, whole, window)
-                    listed = field[(prints >> np.uint64(6)) & np.uint64(len(field) - 1)] >> (prints & np.uint64(63)) & np.uint64(1)
-                    at = np.flatnonzero(inside & listed.astype(bool))
+                    at = np.flatnonzero(inside & listed(field, prints))
                     found.append((at, np.full(len(at), size, np.int32), whole[at]))
                 at, size, whole = (np.concatenate(c) for c in zip(*found))
                 order = np.argsort(at, kind="stable")

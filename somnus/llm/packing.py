@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnus.llm.bit_field import bit_field, listed
 from somnus.llm.storage import stored
 from somnus.llm.vocabularies import byte_level
 from somnus.llm.words import word_blocks
@@ -71,10 +72,9 @@ def related_together(docs: DataFrame) -> DataFrame:
     row = F.xxhash64("doc_id", "text")
     texts = docs.select(row.alias("row"), "text")
     counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stored(counts.where("n > 1"))
-    # at most the table's words divided by SHARD_DOCS
-    common = np.sort(np.array([r.word for r in counts.where(F.col("n") > SHARD_DOCS).select("word").toLocalIterator()], np.int64))
-    rarest = (texts.mapInArrow(_rare_words(common), "row long, word long").join(counts, "word")
+    counts = stored(counts.where(F.col("n").between(2, SHARD_DOCS)))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_field(counts.select("word")))
+    rarest = (texts.mapInArrow(_shared_words(shared), "row long, word long").join(counts, "word")
               .groupBy("row").agg(F.min(F.struct("n", "word")).alias("least")))
     part = F.pmod("row", F.ceil(F.col("least.n") / KEY_DOCS))
     keys = stored(rarest.select(F.col("row").alias("_row"), F.xxhash64("least.word", part).alias("_key")))
@@ -99,14 +99,14 @@ def _word_counts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n.astype(np.int64))], ["word", "n"])
 
 
-def _rare_words(common: np.ndarray):
+def _shared_words(shared):
     def run(batches):
         for batch in batches:
             ids = batch.column("row").to_numpy()
             for block in word_blocks(batch.column("text")):
                 word, row = _distinct_words(block)
-                rare = ~np.isin(word, common)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[block.first_row + row[rare]]), pa.array(word[rare])], ["row", "word"])
+                kept = listed(shared.value, word.view(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[block.first_row + row[kept]]), pa.array(word[kept])], ["row", "word"])
 
     return run
 
