@@ -31,6 +31,9 @@ DAILY_COLUMNS = (
     "steps_total", "active_kcal", "sleep_deep_min", "sleep_rem_min",
     "sleep_awakenings", "data_era", "day_of_week", "month",
 )
+_WHOLE = {"date": "date", "sleep_awakenings": "bigint", "data_era": "int", "day_of_week": "int", "month": "int"}
+# The stored daily table: its subject and the twelve columns, with their types.
+DAILY_SCHEMA = ", ".join(["subject_id bigint", *[f"{c} {_WHOLE.get(c, 'double')}" for c in DAILY_COLUMNS]])
 
 # The ten daily columns the score regressor uses as features.
 REGRESSION_FEATURES = (

@@ -517,15 +517,13 @@ def score_requests_stream(spark, root):
 
 def merge_export_increments(spark, root):
     """Apply exports in exported_at order, one per batch, into the sample store."""
-    store = incremental.ExportStore(run_dir(spark, root, "export_store"))
-    incremental.apply_pending_exports(spark, P.records(spark, root), read_table(spark, root, "exports"), store)
-    return incremental.store_summary(spark, store)
+    store = incremental.ExportStore(spark, run_dir(spark, root, "export_store"))
+    incremental.apply_pending_exports(P.records(spark, root), read_table(spark, root, "exports"), store)
+    return incremental.store_summary(store)
 
 
 def refresh_daily_for_new_exports(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG):
     """Apply exports one batch at a time, rebuilding only touched subjects' daily rows."""
-    store = incremental.ExportStore(run_dir(spark, root, "daily_store"))
-    incremental.apply_pending_exports(
-        spark, P.records(spark, root), read_table(spark, root, "exports"), store, with_daily=True, cfg=cfg
-    )
-    return incremental.stored_daily(spark, store)
+    store = incremental.ExportStore(spark, run_dir(spark, root, "daily_store"))
+    incremental.apply_pending_exports(P.records(spark, root), read_table(spark, root, "exports"), store, with_daily=True, cfg=cfg)
+    return incremental.stored_daily(store)

@@ -48,12 +48,16 @@ def night_heart_rate(records: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -
     s = stream_samples(records.where(F.col("record_type") == HEART_RATE), cfg)
     s = s.where(F.col("value_num").isNotNull() & (F.col("value_num") <= cfg.max_bpm))
     night = is_night(F.col("local_hour"), cfg.night_start_hour, cfg.night_end_hour)
+    exact = F.when(night, exact_decimal(F.col("value_num")))
     return s.groupBy("subject_id", F.col("local_date").alias("date")).agg(
-        F.count_if(night).alias("n_night"),
-        F.sum(F.when(night, exact_decimal(F.col("value_num")))).alias("night_sum"),
+        F.count_if(night).alias("n_night"), F.count(exact).alias("n_exact"),
+        F.sum(exact).alias("night_sum"), F.sum(F.when(night, F.col("value_num"))).alias("plain_sum"),
     )
 
 
 def finish_night_heart_rate(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    avg = F.when(F.col("n_night") >= cfg.min_night_samples, (F.col("night_sum") / F.col("n_night")).cast("double"))
-    return df.select("subject_id", "date", F.col("n_night").cast("bigint"), avg.alias("hr_night_avg"))
+    # a date with a value too large for exact decimals has the mean of its doubles, as in the batch query
+    mean = F.when(F.col("n_exact") == F.col("n_night"), (F.col("night_sum") / F.col("n_night")).cast("double")).otherwise(
+        F.col("plain_sum") / F.col("n_night"))
+    avg = F.when(F.col("n_night") >= cfg.min_night_samples, mean)
+    return df.select("subject_id", "date", F.col("n_night").cast("bigint").alias("n_night"), avg.alias("hr_night_avg"))
