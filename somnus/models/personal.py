@@ -23,27 +23,42 @@ from somnus.models.classifier import split_features
 PERSONAL_SCHEMA = (
     "subject_id bigint, threshold double, accuracy double, balanced_accuracy double, baseline double, "
     "n_train bigint, n_test bigint, boundary double, medians array<double>, means array<double>, "
-    "scales array<double>, coefficients array<double>, intercept double"
+    "scales array<double>, coefficients array<double>, intercept double, converged boolean"
 )
 
 
 def fit_weighted_logistic(x: np.ndarray, y: np.ndarray, s: np.ndarray, max_iter: int = 100,
-                          tol: float = 1e-10) -> tuple[np.ndarray, float]:
-    """Minimise 0.5 |w|^2 + sum s_i logloss(y_i, sigmoid(x_i w + b)), b unpenalised."""
+                          tol: float = 1e-10) -> tuple[np.ndarray, float, bool]:
+    """Minimise 0.5 |w|^2 + sum s_i logloss(y_i, sigmoid(x_i w + b)), b unpenalised.
+
+    A Newton step that doesn't lower the loss is halved until it does. Returns w,
+    b, and whether the solution was reached: False if steps are still large after
+    ``max_iter`` of them. With rows of one class, b grows until the loss is almost zero.
+    """
     n, d = x.shape
     xa = np.hstack([x, np.ones((n, 1))])
     beta = np.zeros(d + 1)
     reg = np.eye(d + 1)
     reg[d, d] = 0.0
+
+    def loss(at: np.ndarray) -> float:
+        z = xa @ at
+        return 0.5 * at @ reg @ at + s @ (np.logaddexp(0, z) - y * z)
+
+    now = loss(beta)
     for _ in range(max_iter):
-        p = 1.0 / (1.0 + np.exp(-(xa @ beta)))
+        p = 1.0 / (1.0 + np.exp(-np.clip(xa @ beta, -700, 700)))
         grad = reg @ beta + xa.T @ (s * (p - y))
         hess = reg + (xa * (s * p * (1 - p))[:, None]).T @ xa
         step = np.linalg.solve(hess + 1e-12 * np.eye(d + 1), grad)
-        beta -= step
+        ahead = loss(beta - step)
+        while ahead > now + 1e-12 * abs(now) and np.max(np.abs(step)) >= tol:
+            step /= 2
+            ahead = loss(beta - step)
+        beta, now = beta - step, ahead
         if np.max(np.abs(step)) < tol:
-            break
-    return beta[:d], float(beta[d])
+            return beta[:d], float(beta[d]), True
+    return beta[:d], float(beta[d]), False
 
 
 def _prep(x: np.ndarray, y: np.ndarray):
@@ -66,8 +81,7 @@ def _proba(x, med, mean, scale, coef, b):
 def _fit(x, y):
     med, mean, scale, w = _prep(x, y)
     z = (np.where(np.isnan(x), med, x) - mean) / scale
-    coef, b = fit_weighted_logistic(z, y.astype(float), w)
-    return med, mean, scale, coef, b
+    return med, mean, scale, *fit_weighted_logistic(z, y.astype(float), w)
 
 
 def train_subject(pdf: pd.DataFrame, grid: tuple, default_threshold: float) -> pd.DataFrame:
@@ -77,13 +91,13 @@ def train_subject(pdf: pd.DataFrame, grid: tuple, default_threshold: float) -> p
     part = {k: pdf[pdf["split"] == k] for k in ("fit", "validation", "test")}
     train = pdf[pdf["split"].isin(["fit", "validation"])]
     x_fit, y_fit = part["fit"][cols].to_numpy(float), part["fit"]["good_night"].to_numpy(int)
-    med, mean, scale, coef, b = _fit(x_fit, y_fit)
+    med, mean, scale, coef, b, _ = _fit(x_fit, y_fit)
     p_val = _proba(part["validation"][cols].to_numpy(float), med, mean, scale, coef, b)
     y_val = part["validation"]["good_night"].to_numpy(int)
     # Right answers on the validation days for every threshold of the grid at once.
     right = ((p_val[None, :] >= np.asarray(grid)[:, None]) == (y_val == 1)).sum(axis=1)
     best_t = float(grid[right.argmax()]) if right.any() else default_threshold
-    med, mean, scale, coef, b = _fit(train[cols].to_numpy(float), train["good_night"].to_numpy(int))
+    med, mean, scale, coef, b, converged = _fit(train[cols].to_numpy(float), train["good_night"].to_numpy(int))
     y_test = part["test"]["good_night"].to_numpy(int)
     pred = (_proba(part["test"][cols].to_numpy(float), med, mean, scale, coef, b) >= best_t).astype(int)
     n_test = len(y_test)
@@ -99,7 +113,7 @@ def train_subject(pdf: pd.DataFrame, grid: tuple, default_threshold: float) -> p
         "baseline": max(pos, neg) / n_test if n_test else None,
         "n_train": len(train), "n_test": n_test, "boundary": float(pdf["boundary"].iloc[0]),
         "medians": med.tolist(), "means": mean.tolist(), "scales": scale.tolist(),
-        "coefficients": coef.tolist(), "intercept": b,
+        "coefficients": coef.tolist(), "intercept": b, "converged": converged,
     }])
 
 

@@ -72,9 +72,9 @@ def source_inventory(samples: DataFrame) -> DataFrame:
 
 def export_coverage(records: DataFrame, exports: DataFrame) -> DataFrame:
     """Per export: local date span and record count of its valid records,
-    and how many of its measurements the subject's previous export (by
-    exported_at) also delivered. Measurement keys may hold nulls, so the
-    overlap is a null-safe semi-join."""
+    and how many of its measurements, repeats counted once, the subject's
+    previous export (by exported_at) also delivered. Measurement keys may hold
+    nulls, so the overlap is a null-safe semi-join."""
     s = samples_without_dedup(records)
     prev = Window.partitionBy("subject_id").orderBy("exported_at", "export_id")
     ex = exports.select("export_id", "subject_id", "exported_at",
@@ -84,7 +84,7 @@ def export_coverage(records: DataFrame, exports: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
     )
     keys = [k for k in MEASUREMENT_KEY if k != "subject_id"]
-    mine = s.select("export_id", *keys).join(ex.select("export_id", "prev_export_id"), "export_id")
+    mine = s.select("export_id", *keys).distinct().join(ex.select("export_id", "prev_export_id"), "export_id")
     theirs = s.select(F.col("export_id").alias("_other"), *[F.col(k).alias(f"_{k}") for k in keys]).distinct()
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys],
                   F.col("prev_export_id") == F.col("_other"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from somnus.functions import strip_ws
+
 HIST_MEASURES = ("sleep_score", "sleep_hours", "hr_night_avg", "steps_total", "active_kcal",
                  "sleep_deep_min", "sleep_rem_min")
 CORR_MEASURES = ("sleep_score", "sleep_total_min", "hr_night_avg", "steps_total", "active_kcal",
@@ -143,7 +145,7 @@ def cohort_summary(daily: DataFrame, subjects: DataFrame) -> DataFrame:
     """Sleep and heart rate per cohort (trimmed, lowercased; unknown when
     absent) and data era. The subject table is one row per subject; the
     planner broadcasts it when its measured size allows."""
-    cohorts = subjects.select("subject_id", F.lower(F.trim(F.col("cohort"))).alias("cohort"))
+    cohorts = subjects.select("subject_id", F.lower(strip_ws(F.col("cohort"))).alias("cohort"))
     df = daily.join(cohorts, "subject_id", "left").withColumn(
         "cohort", F.coalesce(F.col("cohort"), F.lit("unknown"))
     )

@@ -2,7 +2,9 @@
 
 Overlapping segments (two devices, repeated exports) are merged into
 disjoint islands per night and stage group with a running maximum of the
-interval ends, a window computation that needs no collected interval list.
+interval ends, a window computation that needs no collected interval list. Hours
+are merged first and their islands then joined, so one night flooded with segments
+spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -38,51 +40,57 @@ def sleep_segments_from_uploads(upload_samples: DataFrame, cfg: PipelineConfig =
 
 
 def nightly_sleep_mixed(segments: DataFrame) -> DataFrame:
-    """Nights of timed files by island rules plus those of duration-only files by
-    summed durations. A night that both kinds cover has the minutes of both, as
-    segments without an end can't be checked for overlap."""
-    timed = nightly_sleep(segments.where(F.col("has_end")))
-    untimed = nightly_sleep_from_durations(segments.where(~F.col("has_end")))
-    measures = [c for c in timed.columns if c not in NIGHT_KEY]
-    return timed.unionByName(untimed).groupBy(*NIGHT_KEY).agg(*[F.sum(c).alias(c) for c in measures])
+    """Nights of files with and without an end column.
 
+    A night that only duration-only files cover has their summed durations. If a file
+    with ends covers it too, all its segments are merged by the island rules, and those without
+    an end last from their start for their duration, so what both recorded counts once.
+    """
+    timed_nights = segments.where("has_end").select(*NIGHT_KEY).distinct().withColumn("_timed", F.lit(True))
+    known = segments.join(timed_nights, [*NIGHT_KEY], "left")
+    end = F.when(F.col("has_end"), F.col("ts_end")).otherwise(F.col("ts_start") + F.col("duration_sec"))
+    merged = nightly_sleep(known.where("_timed").withColumn("ts_end", end))
+    return merged.unionByName(nightly_sleep_from_durations(known.where("_timed is null")))
+
+
+#: Intervals that start in the same hour are merged first.
+SLICE_SECONDS = 3600
 
-def merge_intervals(df: DataFrame, by: list[str], start: str = "ts_start", end: str = "ts_end") -> DataFrame:
+
+def merge_intervals(df: DataFrame, by: list[str], start: str = "ts_start", end: str = "ts_end", sums: dict | None = None) -> DataFrame:
     """Union of intervals per ``by`` as disjoint islands.
 
     Sorted by start, an interval opens a new island when its start exceeds
     the greatest end seen so far (touching intervals merge; a long interval
     swallows later nested ones). Returns one row per island with
-    ``island_start``, ``island_end``, ``minutes`` and ``n_segments``.
-    """
-    w = Window.partitionBy(*by).orderBy(start, end)
-    prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(prev_end.isNull() | (F.col(start) > prev_end), 1).otherwise(0)
-    df = df.withColumn("_opens", opens)
-    df = df.withColumn("_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return df.groupBy(*by, "_island").agg(
-        F.min(start).alias("island_start"),
-        F.max(end).alias("island_end"),
-        F.count(F.lit(1)).alias("n_segments"),
-    ).select(
-        *by, "island_start", "island_end",
-        ((F.col("island_end") - F.col("island_start")) / 60.0).alias("minutes"),
-        "n_segments",
-    )
+    ``island_start``, ``island_end``, ``minutes`` and the ``sums`` asked for, which map
+    names to columns of ``df``; ``n_segments`` without any.
 
-
-def _night_partitioned(segments: DataFrame) -> DataFrame:
-    # One shuffle by night serves the island window, the island aggregate and
-    # the nightly aggregate: hash partitioning on (subject, night) satisfies
-    # every clustering that extends those keys.
-    return segments.repartition(*NIGHT_KEY)
+    This is done for the intervals that start in each slice of time, and then for the
+    islands of all slices, so what meets in one task are the islands of a slice at most.
+    """
+    sums = sums or {"n_segments": F.lit(1)}
+    rows = df.select(*by, F.floor(F.col(start) / SLICE_SECONDS).alias("_slice"), F.col(start).alias("island_start"),
+                     F.col(end).alias("island_end"), *[c.alias(n) for n, c in sums.items()])
+    # one exchange serves the window and the aggregate of a slice
+    sliced = _islands(rows.repartition(*by, "_slice"), [*by, "_slice"], list(sums))
+    merged = _islands(sliced, by, list(sums))
+    return merged.select(*by, "island_start", "island_end", ((F.col("island_end") - F.col("island_start")) / 60.0).alias("minutes"), *sums)
+
+
+def _islands(rows: DataFrame, by: list[str], sums: list[str]) -> DataFrame:
+    w = Window.partitionBy(*by).orderBy("island_start", "island_end")
+    furthest = F.max("island_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_opens", (furthest.isNull() | (F.col("island_start") > furthest)).cast("int"))
+    rows = rows.withColumn("_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return rows.groupBy(*by, "_island").agg(
+        F.min("island_start").alias("island_start"), F.max("island_end").alias("island_end"), *[F.sum(c).alias(c) for c in sums]).drop("_island")
 
 
-def sleep_islands(segments: DataFrame, groups=REPORTED_GROUPS, partitioned: bool = False) -> DataFrame:
+def sleep_islands(segments: DataFrame, groups=REPORTED_GROUPS) -> DataFrame:
     """Islands per subject, sleep_date and stage group, over segments with
     both bounds and end >= start."""
-    seg = segments if partitioned else _night_partitioned(segments)
-    seg = seg.where(
+    seg = segments.where(
         F.col("ts_start").isNotNull() & F.col("ts_end").isNotNull() & (F.col("ts_end") >= F.col("ts_start"))
     ).select(*NIGHT_KEY, F.explode(stage_groups(F.col("stage"))).alias("stage_group"), "ts_start", "ts_end")
     if groups is not None:
@@ -99,23 +107,10 @@ def _nightly_parts(segments: DataFrame) -> DataFrame:
     end. An awake segment belongs to exactly one group, so counting awake
     rows after the explode counts raw segments.
     """
-    seg = _night_partitioned(segments)
     bounded = F.col("ts_start").isNotNull() & F.col("ts_end").isNotNull() & (F.col("ts_end") >= F.col("ts_start"))
     groups = F.when(bounded, stage_groups(F.col("stage"))).otherwise(F.array().cast("array<string>"))
-    rows = seg.select(*NIGHT_KEY, "stage", "ts_start", "ts_end", F.explode_outer(groups).alias("stage_group"))
-    # Intervals sharing a start collapse to the longest before the sort (many
-    # devices recording one interval); awake segments are counted first.
-    rows = rows.groupBy(*NIGHT_KEY, "stage_group", "ts_start").agg(
-        F.max("ts_end").alias("ts_end"), F.count_if(F.col("stage") == "awake").alias("_awake_raw")
-    )
-    w = Window.partitionBy(*NIGHT_KEY, "stage_group").orderBy("ts_start", "ts_end")
-    prev_end = F.max("ts_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_opens", F.when(prev_end.isNull() | (F.col("ts_start") > prev_end), 1).otherwise(0))
-    rows = rows.withColumn("_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    islands = rows.groupBy(*NIGHT_KEY, "stage_group", "_island").agg(
-        ((F.max("ts_end") - F.min("ts_start")) / 60.0).alias("minutes"),
-        F.sum("_awake_raw").alias("_awake"),
-    )
+    rows = segments.select(*NIGHT_KEY, "stage", "ts_start", "ts_end", F.explode_outer(groups).alias("stage_group"))
+    islands = merge_intervals(rows, [*NIGHT_KEY, "stage_group"], sums={"_awake": (F.col("stage") == "awake").cast("int")})
     aggs = [F.sum("_awake").cast("bigint").alias("sleep_awakenings")]
     for g in ("asleep", "deep", "rem", "core", "legacy", "awake", "inbed"):
         aggs.append(F.sum(F.when(F.col("stage_group") == g, F.col("minutes"))).alias(f"{g}_min"))

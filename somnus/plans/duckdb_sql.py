@@ -437,12 +437,12 @@ SELECT subject_id, CAST(date_trunc('month', date) AS DATE) AS month_start, count
 FROM (SELECT *, median(sleep_score) OVER (PARTITION BY subject_id) AS med FROM daily)
 GROUP BY subject_id, date_trunc('month', date)"""
 
-COHORT_SLEEP_SUMMARY_SQL = "WITH " + _daily_cte() + """
-SELECT coalesce(lower(trim(s.cohort)), 'unknown') AS cohort, d.data_era, count(DISTINCT d.subject_id) AS n_subjects,
+COHORT_SLEEP_SUMMARY_SQL = "WITH " + _daily_cte() + r"""
+SELECT coalesce(lower(regexp_replace(s.cohort, '^\s+|\s+$', '', 'g')), 'unknown') AS cohort, d.data_era, count(DISTINCT d.subject_id) AS n_subjects,
        count(*) AS n_days, avg(d.sleep_score) AS mean_score, avg(d.sleep_total_min) AS mean_sleep_min,
        avg(d.hr_night_avg) AS mean_hr
 FROM daily d LEFT JOIN subjects s USING (subject_id)
-GROUP BY coalesce(lower(trim(s.cohort)), 'unknown'), d.data_era"""
+GROUP BY coalesce(lower(regexp_replace(s.cohort, '^\s+|\s+$', '', 'g')), 'unknown'), d.data_era"""
 
 CONSTANT_RUN_DAYS_SQL = "WITH " + _daily_cte() + """,
 c AS (SELECT *, CASE WHEN hr_night_avg = lag(hr_night_avg) OVER (PARTITION BY subject_id ORDER BY date)
@@ -622,14 +622,15 @@ ex AS (
 ),
 keys AS (SELECT DISTINCT export_id, subject_id, record_type, source, ts_start, ts_end, value_raw FROM rec),
 flagged AS (
-  SELECT r.export_id, r.d, k.export_id IS NOT NULL AS overlap
+  SELECT r.export_id, r.d, k.export_id IS NOT NULL AS overlap,
+         row(r.record_type, r.source, r.ts_start, r.ts_end, r.value_raw) AS measurement
   FROM rec r JOIN ex e ON e.export_id = r.export_id
   LEFT JOIN keys k ON k.export_id = e.prev AND k.subject_id = r.subject_id AND k.record_type = r.record_type
        AND k.source = r.source AND k.ts_start = r.ts_start AND k.ts_end IS NOT DISTINCT FROM r.ts_end
        AND k.value_raw IS NOT DISTINCT FROM r.value_raw
 )
 SELECT f.export_id, e.subject_id, e.exported_at, min(f.d) AS first_date, max(f.d) AS last_date,
-       count(*) AS n_records, count(*) FILTER (WHERE f.overlap) AS overlap_records
+       count(*) AS n_records, count(DISTINCT f.measurement) FILTER (WHERE f.overlap) AS overlap_records
 FROM flagged f JOIN ex e USING (export_id)
 GROUP BY f.export_id, e.subject_id, e.exported_at"""
 

@@ -8,6 +8,7 @@ under the session's shared storage folder and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -287,8 +288,9 @@ def train_night_classifier(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG):
 
 
 def bundle_path(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG) -> str:
-    """Where the model of this version of the input is kept."""
-    return run_dir(spark, root, "bundle", os.path.basename(P.sample_store_path(spark, root, cfg)))
+    """Where the model of this version of the input and these settings is kept."""
+    settings = hashlib.sha1(repr(cfg).encode()).hexdigest()[:12]
+    return run_dir(spark, root, "bundle", f"{os.path.basename(P.sample_store_path(spark, root, cfg))}-{settings}")
 
 
 def ensure_bundle(spark, root, cfg: PipelineConfig = DEFAULT_CONFIG) -> str:

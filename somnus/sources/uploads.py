@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnus.config import DEFAULT_CONFIG, PipelineConfig
@@ -162,24 +162,22 @@ def csv_dialects(uploads: DataFrame, lines: DataFrame, cfg: PipelineConfig = DEF
 def read_delimited(spark, path: str, subject_pattern: str = r"/(\d+)/[^/]+$") -> tuple[DataFrame, DataFrame]:
     """Per-type CSV files on disk as (uploads, upload_lines) tables.
 
-    Lines keep their file order: within a file, line numbers follow the
-    reader's increasing row ids (partitions of a file are read in offset
-    order). The record type is the file name without ``.csv`` and a
+    Lines keep their file order. The record type is the file name without ``.csv`` and a
     `` (n)`` copy suffix; the subject comes from the path. Feed the result to
     ``load_csv_uploads`` or ``csv_dialects``.
     """
-    from pyspark.sql import Window
-
     raw = spark.read.text(path).select(
-        F.input_file_name().alias("_file"), F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"),
     )
     upload_id = F.xxhash64("_file")
-    lines = raw.select(
-        upload_id.alias("upload_id"),
-        (F.row_number().over(Window.partitionBy("_file").orderBy("_pos")) - 1).cast("int").alias("line_no"),
-        "line", "_file",
-    )
+    # A file is read in blocks, each by one task, whose lines have consecutive positions.
+    # So a line's number follows from its block's first position and the lines before the block.
+    blocks = raw.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    lines = raw.join(blocks, ["_file", "_block"]).select(
+        upload_id.alias("upload_id"), (F.col("_pos") - F.col("_first") + F.col("_before")).cast("int").alias("line_no"), "line", "_file")
     name = F.url_decode(F.regexp_extract("_file", r"([^/]+)$", 1))
     rtype = F.regexp_replace(F.regexp_replace(name, r"\.csv$", ""), r" \(\d+\)$", "")
     subject = F.regexp_extract("_file", subject_pattern, 1)

@@ -42,7 +42,8 @@ def test_logistic_fit_matches_newton_solution(spark):
     z = (np.where(np.isnan(x), med, x) - mean) / scale
     y = pdf["good_night"].to_numpy(float)
     w = np.where(y == 1, prep.class_weights[1], prep.class_weights[0])
-    coef, b = fit_weighted_logistic(z, y, w)
+    coef, b, converged = fit_weighted_logistic(z, y, w)
+    assert converged
     assert [got[f] for f in MODEL_FEATURES] == pytest.approx(list(coef), abs=1e-4)
     assert got["intercept"] == pytest.approx(b, abs=1e-4)
 
@@ -98,3 +99,15 @@ def test_chronological_split_sizes(spark):
     assert counts == {"fit": 1043, "validation": 260, "test": 326}
     small = spark.range(70).select(F.lit(2).alias("subject_id"), F.date_add(F.lit(dt.date(2019, 1, 1)), F.col("id").cast("int")).alias("date"))
     assert {r.split for r in chronological_splits(small).collect()} == {"excluded"}
+
+
+def test_newton_steps_are_halved_until_they_help():
+    """Strongly separated, badly scaled rows, where full steps overshoot."""
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(-1, 0.1, 400), rng.normal(1, 0.1, 3), [60.0]])[:, None] * 30
+    y = np.array([0.0] * 400 + [1.0] * 3 + [0.0])
+    w = np.where(y == 1, 500.0, 1.0)
+    coef, b, converged = fit_weighted_logistic(x, y, w)
+    p = 1 / (1 + np.exp(-(x @ coef + b)))
+    assert converged and abs(coef + x.T @ (w * (p - y))).max() < 1e-6 and abs(w @ (p - y)) < 1e-6
+    assert not fit_weighted_logistic(x, y, w, max_iter=2)[2]

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,23 @@ def test_constant_runs(spark):
     vals = [60.0] * 5 + [61.0, None, 62.0, 62.0]
     r = constant_runs(daily(spark, vals)).collect()[0]
     assert (r.n_rows, r.n_runs_5plus, r.rows_in_runs_5plus) == (9, 1, 5)
+
+
+def test_islands_across_slices_match_a_sweep(spark):
+    """Intervals of seconds to days, many from one night, against a plain sweep."""
+    rng = random.Random(8)
+    rows = [(k, start, start + rng.choice([0, 1, 30, 900, 3600, 5000, 200_000]) * rng.random())
+            for k, n in {"flooded": 3000, "usual": 30, "one": 1} .items() for start in (rng.randrange(10 if n > 99 else 40) * 3600.0 + rng.choice([0, rng.randrange(3600)]) for _ in range(n))]
+    rows = [r for r in rows if r[2] - r[1] < 100_000 or r[0] == "usual"]
+    expected = []
+    for k in {r[0] for r in rows}:
+        islands = []
+        for _, start, end in sorted(r for r in rows if r[0] == k):
+            if islands and start <= islands[-1][2]:
+                islands[-1] = (k, islands[-1][1], max(end, islands[-1][2]), islands[-1][3] + 1)
+            else:
+                islands.append((k, start, end, 1))
+        expected += islands
+    got = merge_intervals(spark.createDataFrame(rows, "k string, ts_start double, ts_end double").repartition(5), ["k"]).collect()
+    assert sorted((r.k, r.island_start, r.island_end, r.n_segments) for r in got) == sorted(expected)
+    assert all(r.minutes == (r.island_end - r.island_start) / 60 for r in got)

@@ -81,3 +81,20 @@ def test_resting_trend_needs_seven_rows(spark):
     got = quality.resting_trend(samples, nights).orderBy("date").collect()
     assert [r.resting7_hr for r in got] == [None] * 7 + [63.0, 64.0]
     assert [r.night7_hr for r in got] == [None] * 8 + [50.0] and got[1].night_minus_resting == -11.0
+
+
+def test_cohort_white_space_and_repeated_measurements(spark):
+    """Tabs around a cohort don't matter, and a measurement that an export repeats overlaps once."""
+    from somnus.operators.inventory import export_coverage
+    from somnus.operators.profiling import cohort_summary
+    from somnus.streaming.common import HEALTH_RECORDS_SCHEMA
+    daily = spark.createDataFrame([(1, 0, 50.0, 400.0, 60.0), (2, 0, 70.0, 420.0, 62.0)],
+                                  "subject_id long, data_era int, sleep_score double, sleep_total_min double, hr_night_avg double")
+    subjects = spark.createDataFrame([(1, "\tPilot \n"), (2, "pilot")], "subject_id long, cohort string")
+    assert [(r.cohort, r.n_subjects) for r in cohort_summary(daily, subjects).collect()] == [("pilot", 2)]
+    # made-up records: export 2 holds one measurement of export 1 twice
+    record = lambda i, export: (i, export, i, 1, "t", "w", "1", None, None, None, "2024-01-01 10:00:00 +0100", None, "5")
+    records = spark.createDataFrame([record(1, 1), record(2, 2), record(3, 2)], HEALTH_RECORDS_SCHEMA)
+    exports = spark.createDataFrame([(1, 1, "2024-01-02"), (2, 1, "2024-01-03")], "export_id long, subject_id long, exported_at string")
+    got = {r.export_id: (r.n_records, r.overlap_records) for r in export_coverage(records, exports).collect()}
+    assert got == {1: (1, 0), 2: (2, 1)}

@@ -1,6 +1,7 @@
 import datetime as dt
 
-from somnus.sources.uploads import csv_dialects, load_csv_uploads
+from somnus.operators.sleep import nightly_sleep_mixed
+from somnus.sources.uploads import csv_dialects, load_csv_uploads, read_delimited
 
 T0 = dt.datetime(2022, 5, 1)
 HR = "HKQuantityTypeIdentifierHeartRate"
@@ -62,7 +63,6 @@ def test_read_delimited_files(spark):
     import os
     import tempfile
 
-    from somnus.sources.uploads import read_delimited
 
     base = tempfile.mkdtemp(prefix="csv-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
     folder = os.path.join(base, "uploads", "31")
@@ -78,3 +78,30 @@ def test_read_delimited_files(spark):
     rows = load_csv_uploads(uploads, lines).collect()
     assert sorted((r.record_type, r.record_seq) for r in rows) == sorted(
         [(HR, 1), (HR, 2), (HR, 1), (SLEEP, 1)])
+
+
+def test_lines_of_large_files_are_numbered_by_block(spark, tmp_path):
+    """Files of several blocks, read together with small ones, keep their line order."""
+    folder = tmp_path / "7"
+    folder.mkdir()
+    for name, n in {"StepCount.csv": 5000, "HeartRate (1).csv": 3, "SleepAnalysis.csv": 1700}.items():
+        (folder / name).write_text("".join(f"line {i} of {name}\n" for i in range(n)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        uploads, lines = read_delimited(spark, str(folder))
+        rows = lines.join(uploads, "upload_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 6703 and all(r.line == f"line {r.line_no} of {r.file_name}" for r in rows)
+
+
+def test_night_in_both_kinds_of_file_counts_once(spark):
+    """A night from eleven to seven, recorded by a file with ends and one with durations only."""
+    schema = "subject_id int, sleep_date string, stage string, ts_start double, ts_end double, duration_sec double, has_end boolean"
+    hours = lambda a, b: (a * 3600.0, b * 3600.0)
+    rows = [(1, "a", "core", *hours(23, 31), None, True), (1, "a", "core", 23 * 3600.0, None, 8 * 3600.0, False),
+            (1, "a", "core", 30.5 * 3600, None, 3600.0, False), (1, "b", "core", *hours(23, 24), None, True),
+            (2, "a", "core", 0.0, None, 3600.0, False), (2, "a", "core", 0.0, None, 3600.0, False)]
+    got = nightly_sleep_mixed(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.subject_id, r.sleep_date): r.sleep_total_min for r in got} == {(1, "a"): 510, (1, "b"): 60, (2, "a"): 120}
