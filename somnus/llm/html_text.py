@@ -36,19 +36,28 @@ _BLOCKS = T.ArrayType(T.StructType([T.StructField("text", T.StringType()), T.Str
 _ARROW_BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_())]))
 _SUFFIX = "host string, page long, start long, at int"
 
-RAW = {"script", "style"}
+#: Elements whose content isn't markup, and never main text.
+RAW = {"script", "style", "title"}
+#: What may stand in a head; anything else ends it, as authors may leave out its end tag.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 #: Elements that never hold main text.
 FURNITURE = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "noscript", "template", "select", "button", "textarea", "iframe", "object",
              "canvas", "svg", "math", "audio", "video", "datalist"}
+#: Elements of an article that hold content whatever their class.
+CONTENT = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "figure", "figcaption", "blockquote", "pre", "code", "dl", "dt", "dd",
+           "h1", "h2", "h3", "h4", "h5", "h6"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "alert", "menu", "menubar", "toolbar", "form"}
 #: Words in a class or id that mark an element as furniture.
 MARKS = {"ad", "ads", "adbox", "advert", "adverts", "advertisement", "advertising", "adsense", "sponsor", "sponsored", "promo", "promotion", "banner",
          "cookie", "cookies", "consent", "gdpr", "notice", "newsletter", "subscribe", "subscription", "signup", "login", "sidebar", "menu", "nav",
          "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "masthead", "comment", "comments", "disqus", "replies", "respond", "related",
          "recommended", "share", "sharing", "social", "toolbar", "popup", "modal", "overlay", "widget", "pagination", "pager"}
+#: Words that add nothing to a class or id made of marks.
+NEUTRAL = {"", "area", "bar", "block", "box", "button", "buttons", "container", "content", "inner", "item", "items", "link", "links", "list", "outer",
+           "section", "slot", "unit", "wrap", "wrapper"}
 
 
 def extract_main_text(pages: DataFrame, *, run_tokens: int = 8, min_pages: int = 3) -> DataFrame:
@@ -57,7 +66,9 @@ def extract_main_text(pages: DataFrame, *, run_tokens: int = 8, min_pages: int =
 
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by one, in the page's order. A null or empty
-    html gives an empty text. Text outside article and main elements counts as
+    html gives an empty text. Tags that HTML lets authors leave out may be
+    missing. Within an article, a class or id removes an element only if it names
+    nothing but furniture, and never a table, quotation or other content. Text outside article and main elements counts as
     boilerplate where ``run_tokens`` tokens or more occur on ``min_pages`` pages
     of the host with different text; copies of a page are one page, and pages
     without a host are compared with each other.
@@ -139,6 +150,8 @@ def page_blocks(source: str) -> list[tuple[str, bool]]:
 
     while True:
         tag = _TOKEN.search(source, at)
+        if stack and stack[-1][0] == "head" and source[at:tag.start() if tag else len(source)].strip():
+            pop_to("head")
         if not drop:
             parts.append(source[at:tag.start() if tag else len(source)])
         if not tag:
@@ -152,7 +165,9 @@ def page_blocks(source: str) -> list[tuple[str, bool]]:
         if tag[1]:
             pop_to(name)
             continue
-        if name in RAW:
+        if stack and stack[-1][0] == "head" and name not in IN_HEAD:
+            pop_to("head")
+        if name in RAW and not (name == "title" and any(e == "svg" for e, _, _ in stack)):
             end = re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE).search(source, at)
             at = end.end() if end else len(source)
             continue
@@ -167,8 +182,8 @@ def page_blocks(source: str) -> list[tuple[str, bool]]:
         attributes = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(tag[3])} if len(tag[3]) > 1 else {}
         marked = _is_furniture(name, attributes, main)
         is_main = not marked and (name in ("article", "main") or attributes.get("role") == "main" or "articlebody" in attributes.get("itemprop", ""))
-        if is_main and not seen_main and not any(e in FURNITURE for e, _, _ in stack):
-            drop, seen_main = False, True  # a class on a wrapper doesn't outweigh the page's first article
+        if is_main and not seen_main and not any(e in FURNITURE and e != "form" for e, _, _ in stack):
+            drop, seen_main = False, True  # a class on a wrapper, or a form around the page, doesn't outweigh its first article
         drop, main = drop or marked, (main or is_main) and not marked
         stack.append((name, drop, main))
         if tag[3].endswith("/>") and name in ("svg", "math", "iframe"):
@@ -184,8 +199,10 @@ def _is_furniture(name: str, attributes: dict[str, str], in_main: bool) -> bool:
         return True
     if name in ("html", "body", "main"):
         return False
-    words = set(re.split(r"[^a-z0-9]+", f"{attributes.get('class', '')} {attributes.get('id', '')}"))
-    return not words.isdisjoint(MARKS)
+    names = [set(re.split(r"[^a-z0-9]+", x)) for x in f"{attributes.get('class', '')} {attributes.get('id', '')}".split()]
+    if in_main:  # "related-links" is furniture there, "related-work" is a section of the text
+        return name not in CONTENT and any(x & MARKS and x <= MARKS | NEUTRAL for x in names)
+    return any(x & MARKS for x in names)
 
 
 def _suffixes(run_tokens: int):
