@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already holds.
 
-Two things count as repeated: a whole line of any length, and every run of at
-least ``min_words`` words, wherever in a line it starts or ends. Words are
+Two things count as repeated: a whole line of at least ``min_line_words`` words,
+and every run of at least ``min_words`` words, wherever in a line it starts or ends. Words are
 compared with A-Z as a-z and any white space as one gap. What ranks first, by
 doc_id and then position, stays; every later occurrence is cut out. Shorter
 phrases that texts share within their lines stay.
@@ -27,10 +27,13 @@ _LAST = (1 << 63) - 1
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 35, min_line_words: int = 1) -> DataFrame:
     """``docs`` with ``text`` shortened and ``removed``, the cut spans as
     (start, end) character offsets into the original text, ascending.
 
+    By default a repeated line goes however short it is. A larger
+    ``min_line_words`` keeps headings, greetings and other short lines that
+    texts share by chance.
     Every row stays, in the end with an empty text. Null texts stay null and
     have no spans. Rows that share a doc_id rank alike and don't cut each
     other's passages; rows without a doc_id rank last. An existing ``removed``
@@ -43,13 +46,13 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
     shared = stored(windows.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("anchor"))
     digest = F.col("anchor").bitwiseXOR(F.shiftleft(F.col("window").cast("long"), 32))
     found = windows.join(shared, "anchor").select("anchor", "doc", F.explode("windows").alias("window")).select(digest.alias("digest"), "doc")
-    units = stored(found.unionByName(texts.mapInArrow(_line_digests, "digest long, doc long")))
+    units = stored(found.unionByName(texts.mapInArrow(_line_digests(min_line_words), "digest long, doc long")))
     # stored, so that the join below may split a digest that many documents have
     first = stored(units.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("digest", "first"))
     repeated = (units.join(first, "digest").where("doc > first")
                 .groupBy("doc").agg(F.collect_set("digest").alias("_repeated")))  # at most the units of one document
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", _SPANS)])
-    return docs.withColumn("_doc", rank).join(repeated.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc").mapInArrow(_cutter(min_words), schema)
+    return docs.withColumn("_doc", rank).join(repeated.withColumnRenamed("doc", "_doc"), "_doc", "left").drop("_doc").mapInArrow(_cutter(min_words, min_line_words), schema)
 
 
 def _spans(words: Words):
@@ -108,21 +111,25 @@ def _anchored(min_words: int):
     return run
 
 
-def _line_digests(batches):
-    for batch in batches:
-        doc = batch.column("doc").to_numpy()
-        for block in word_blocks(batch.column("text")):
-            digest, at = _lines(block)
-            row = block.row[at[:-1]]
-            order = np.lexsort((row, digest))  # a line that a document repeats counts once
-            digest, row = digest[order], row[order]
-            new = np.ones(len(row), bool)
-            new[1:] = (digest[1:] != digest[:-1]) | (row[1:] != row[:-1])
-            digest, row = digest[new], row[new]
-            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(doc[block.first_row + row])], ["digest", "doc"])
+def _line_digests(min_line_words: int):
+    def run(batches):
+        for batch in batches:
+            doc = batch.column("doc").to_numpy()
+            for block in word_blocks(batch.column("text")):
+                digest, at = _lines(block)
+                row, long = block.row[at[:-1]], np.diff(at) >= min_line_words
+                digest, row = digest[long], row[long]
+                order = np.lexsort((row, digest))  # a line that a document repeats counts once
+                digest, row = digest[order], row[order]
+                new = np.ones(len(row), bool)
+                new[1:] = (digest[1:] != digest[:-1]) | (row[1:] != row[:-1])
+                digest, row = digest[new], row[new]
+                yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(doc[block.first_row + row])], ["digest", "doc"])
+
+    return run
 
 
-def _cutter(min_words: int):
+def _cutter(min_words: int, min_line_words: int):
     def run(batches):
         for batch in batches:
             text_at = batch.schema.get_field_index("text")
@@ -141,7 +148,7 @@ def _cutter(min_words: int):
                     c, d = bounds[i], bounds[i + 1]
                     # +1 where a repeated line or window begins, -1 behind its end
                     change = np.zeros(words[i + 1] - words[i] + 1, np.int64)
-                    again = _again(lines[a:b], line_at[a:b], known, 1)
+                    again = _again(lines[a:b], line_at[a:b], known, 1) & (np.diff(line_at[a:b + 1]) >= min_line_words)
                     change[line_at[a:b][again] - words[i]] += 1
                     np.add.at(change, line_at[a + 1:b + 1][again] - words[i], -1)
                     again = start[c:d][_again(windows[c:d], start[c:d], known, min_words)] - words[i]

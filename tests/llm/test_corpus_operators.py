@@ -55,6 +55,12 @@ def test_repeats_are_cut_at_any_word_and_lines_at_any_length(rows):
     assert got == texts | {2: " ".join(words[1]), 5: "own\nlast", 6: "again " * 35}
 
 
+def test_short_lines_may_stay(rows):
+    texts = {1: "Dear reader\nthis line has five words\nfirst", 2: "Dear reader\nThis line has  five words\nsecond\nsecond", 3: "Dear reader"}
+    got = {r.doc_id: r.text for r in drop_repeated_passages(rows([*texts.items()], TEXT), min_line_words=5).collect()}
+    assert got == texts | {2: "Dear reader\nsecond\nsecond"}
+
+
 def test_repeated_rows_do_not_cut_each_other(rows):
     rng = random.Random(2)
     text = " ".join(sentence(rng, 20) for _ in range(3))
