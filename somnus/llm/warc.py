@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from somnus.llm.storage import new_folder
 
-#: Records in one archive file, three per capture.
-RECORDS_PER_FILE = 30_000
+#: An archive is read back as one value, which Spark limits to 2 GB. So its payloads make up no more than this, unless a single one does.
+ARCHIVE_BYTES = 1 << 30
+#: Pages up to each of these sizes share archives, so that a few large ones don't make all archives short.
+PAGE_BYTES = (1 << 20, 1 << 25, 1 << 31)
 _END = "\r\n\r\n"
 _RECORD = ("record_id string, concurrent_to string, type string, uri string, date string, "
            "payload_bytes long, payload_digest string, payload binary, fields map<string,string>")
@@ -49,6 +51,7 @@ def write_captures(pages: DataFrame, path: str | None = None, *, min_revisit_byt
     path = path or new_folder(pages.sparkSession, "warc")
     payload = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("html"), base32_sha1(payload).alias("digest"), F.octet_length(payload).cast("long").alias("bytes"))
+    largest = pages.agg(F.max("bytes")).first()[0] or 0
     copied = (pages.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
               .where("n > 1").select(F.col("digest").alias("known"), "original"))
     pages = pages.join(copied, F.col("digest") == F.col("known"), "left")
@@ -77,12 +80,17 @@ def write_captures(pages: DataFrame, path: str | None = None, *, min_revisit_byt
     fields = F.concat(F.coalesce(F.concat(F.lit("page_id: "), F.col("page_id").cast("string"), F.lit("\r\n")), F.lit("")),
                       F.lit("payload_bytes: "), F.col("bytes").cast("string"), F.lit("\r\n"),
                       F.when(revisit, F.concat(F.lit("refers_to: "), F.col("original").cast("string"), F.lit("\r\n"))).otherwise(""))
-    records = pages.select(F.explode(F.array(
+    records = pages.select("bytes", F.explode(F.array(
         record("request", urn("request", "page_id"), together, "application/http;msgtype=request", F.concat(F.lit("GET / HTTP/1.1\r\nHost: "), host, F.lit(_END))),
         record(F.when(revisit, "revisit").otherwise("response"), response, F.concat(refers, digest), "application/http;msgtype=response",
                F.concat(http, F.when(revisit, "").otherwise(F.col("html")))),
-        record("metadata", urn("metadata", "page_id"), together, "application/warc-fields", fields))))
-    records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+        record("metadata", urn("metadata", "page_id"), together, "application/warc-fields", fields))).alias("record"))
+    above = -1
+    for upto in PAGE_BYTES:
+        if above < 0 or largest > above:
+            (records.where((F.col("bytes") > above) & (F.col("bytes") <= upto)).select("record").write.mode("error" if above < 0 else "append")
+             .option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", 3 * max(1, ARCHIVE_BYTES // upto)).text(path))
+        above = upto
     return path
 
 

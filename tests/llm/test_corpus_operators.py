@@ -163,6 +163,17 @@ def test_archives_read_back_what_was_written(spark, rows, tmp_path):
     assert read_records(spark, path).count() == 3 * len(pages)
 
 
+def test_archives_are_bounded_by_bytes(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("somnus.llm.warc.ARCHIVE_BYTES", 4000)
+    monkeypatch.setattr("somnus.llm.warc.PAGE_BYTES", (100, 1000, 1 << 31))
+    sizes = [*range(0, 100, 2)] + [101, 500, 1000] * 3 + [3000, 9000]
+    pages = rows([(i, "u", chr(97 + i % 26) * n) for i, n in enumerate(sizes)], "page_id long, url string, html string")
+    path = write_captures(pages.coalesce(1), str(tmp_path / "w"), min_revisit_bytes=10**6)
+    archives = [[r["payload_bytes"] or 0 for r in parse_archive(f.read_bytes())] for f in (tmp_path / "w").glob("*.gz")]
+    assert all(sum(a) <= 4000 or len(a) == 3 for a in archives) and len(archives) < len(sizes) / 3
+    assert sorted(r.response.payload_bytes for r in read_captures(spark, path).collect()) == sorted(sizes)
+
+
 def test_small_payloads_may_all_be_responses(spark, rows, tmp_path):
     pages = rows([(1, "a", "xy"), (2, "b", "xy"), (3, "a", "long enough"), (4, "b", "long enough")], "page_id long, url string, html string")
     got = read_captures(spark, write_captures(pages, str(tmp_path / "w"), min_revisit_bytes=3)).collect()
