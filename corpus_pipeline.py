@@ -35,8 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those with nothing else go."""
-    cut = drop_repeated_passages(docs)
+    """Documents without passages that an earlier one holds; those with nothing else
+    go. Repeated lines under 12 words stay, as ordinary texts share many of them."""
+    cut = drop_repeated_passages(docs, min_line_words=12)
     nothing_left = (F.size("removed") > 0) & (F.trim("text") == "")
     return cut.where(~nothing_left).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
