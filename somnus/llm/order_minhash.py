@@ -27,38 +27,37 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     (times 2^18) plus 18 bits of its tuple's hash, ascending by bucket.
 
     Equal texts have equal fingerprints. Null texts and those of white space
-    have an empty one.
+    have an empty one. The order of k-mers counts in a text's first 16.7 million
+    tokens; those behind them count without it.
     """
-    tokens, kmers, starts, runs = F.col("_tokens"), F.col("_kmers"), F.col("_starts"), F.col("_runs")
+    tokens, kmers, starts = F.col("_tokens"), F.col("_kmers"), F.col("_starts")
     bucket, kmer = (lambda x: F.shiftrightunsigned(x, 58)), (lambda x: F.shiftrightunsigned(x, 24))
     pack = lambda high, low: high.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(low.cast("long"))
     out = docs.withColumn("_tokens", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(TOKEN), F.lit(0)))
-    # texts of more tokens than places have one place for 256 neighbours
-    place = lambda i: F.call_function("shiftright", i, F.when(F.size(tokens) > _PLACE, 8).otherwise(0))
     out = out.withColumn("_kmers", F.sort_array(F.transform(
-        tokens, lambda t, i: pack(F.xxhash64(t, F.get(tokens, i + 1), F.get(tokens, i + 2)), place(i)))))
-    changes = lambda part: F.filter(
-        F.transform(kmers, lambda x, i: F.when((i == 0) | (part(x) != part(F.get(kmers, i - 1))), i)), lambda i: i.isNotNull())
-    out = out.withColumn("_starts", changes(bucket)).withColumn("_runs", changes(kmer))
-    # equal k-mers follow one another by position: for each, where its run begins
-    run_starts = F.flatten(F.transform(runs, lambda first, k: F.array_repeat(first, F.coalesce(F.get(runs, k + 1), F.size(kmers)) - first)))
-
-    def selected(firsts, start, k):
+        tokens, lambda t, i: pack(F.xxhash64(t, F.get(tokens, i + 1), F.get(tokens, i + 2)), F.least(i, F.lit(_PLACE)))))))
+    out = out.withColumn("_starts", F.filter(
+        F.transform(kmers, lambda x, i: F.when((i == 0) | (bucket(x) != bucket(F.get(kmers, i - 1))), i)), lambda i: i.isNotNull()))
+
+    def selected(start, k):
         end = F.coalesce(F.get(starts, k + 1), F.size(kmers))
-        return let(F.slice(kmers, start + 1, end - start), lambda own: code(firsts, own, start))
+        return let(F.slice(kmers, start + 1, end - start), code)
+
+    def occurrence(own, x, i):
+        """How many equal k-mers come before. They stand right before this one, so the first is found by halving steps."""
+        same = lambda at: kmer(F.get(own, at)) == kmer(x)
+        first = F.aggregate(F.lit([1 << n for n in range(30, -1, -1)]), i, lambda at, step: F.when(same(at - step), at - step).otherwise(at))
+        return F.when(same(i - 1), i - first).otherwise(0).cast("long")
 
-    def code(firsts, own, start):
-        # the distance from the first of its run is a k-mer's occurrence number
-        ranked = F.sort_array(F.transform(own, lambda x, i: pack(
-            F.xxhash64(kmer(x), (start + i - F.get(firsts, start + i)).cast("long")), i)))
+    def code(own):
+        ranked = F.sort_array(F.transform(own, lambda x, i: pack(F.xxhash64(kmer(x), occurrence(own, x, i)), i)))
         picked = F.transform(F.slice(ranked, 1, 2), lambda r: F.get(own, r.bitwiseAND(F.lit(_PLACE)).cast("int")))
         in_order = F.sort_array(F.transform(picked, lambda x: F.shiftleft(x.bitwiseAND(F.lit(_PLACE)), 39).bitwiseOR(
             F.shiftrightunsigned(x, 25))))
         tuple_ = F.xxhash64(F.transform(in_order, lambda x: x.bitwiseAND(F.lit((1 << 39) - 1))))
         return (F.shiftleft(bucket(F.get(own, F.lit(0))), 18) + F.shiftrightunsigned(tuple_, 46)).cast("int")
 
-    return out.withColumn(name, let(run_starts, lambda firsts: F.sort_array(F.transform(starts, lambda start, k: selected(firsts, start, k))))).drop(
-        "_tokens", "_kmers", "_starts", "_runs")
+    return out.withColumn(name, F.sort_array(F.transform(starts, selected))).drop("_tokens", "_kmers", "_starts")
 
 
 def let(value: Column, body) -> Column:
