@@ -35,7 +35,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     pack = lambda high, low: high.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(low.cast("long"))
     out = docs.withColumn("_tokens", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(TOKEN), F.lit(0)))
     out = out.withColumn("_kmers", F.sort_array(F.transform(
-        tokens, lambda t, i: pack(F.xxhash64(t, F.get(tokens, i + 1), F.get(tokens, i + 2)), F.least(i, F.lit(_PLACE)))))))
+        tokens, lambda t, i: pack(F.xxhash64(t, F.get(tokens, i + 1), F.get(tokens, i + 2)), F.least(i, F.lit(_PLACE))))))
     out = out.withColumn("_starts", F.filter(
         F.transform(kmers, lambda x, i: F.when((i == 0) | (bucket(x) != bucket(F.get(kmers, i - 1))), i)), lambda i: i.isNotNull()))
 
