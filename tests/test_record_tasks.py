@@ -21,3 +21,15 @@ def test_tasks_grow_with_the_records(spark, monkeypatch):
     dealt = rec.extract_samples(records, tasks=tasks)
     assert dealt.rdd.getNumPartitions() == tasks
     assert sorted(map(str, dealt.collect())) == sorted(map(str, rec.extract_samples(records).collect()))
+
+
+def test_deliveries_are_counted_without_copying_rows(spark):
+    found = rec.measurement_exports(made_up(spark))
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    exports, ids = {}, {}
+    for r in made_up(spark).collect():
+        key = (r.subject_id, r.start_date[14:16], r.value)
+        exports.setdefault(key, set()).add(r.export_id)
+        ids.setdefault(key, set()).add(r.record_id)
+    got = {(r.subject_id, f"{int(r.ts_start) // 60 % 60:02d}", r.value_raw): (r.n_exports, r.n_records, r.first_export_id, r.last_export_id) for r in found.collect()}
+    assert got == {k: (len(e), len(ids[k]), min(e), max(e)) for k, e in exports.items()}
