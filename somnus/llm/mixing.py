@@ -14,8 +14,6 @@ are sorted as a whole. All randomness comes from hashes, so reruns agree.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from somnus.llm.storage import stored
 #: A block holds about so many words, and no more than about BLOCK_DOCS documents.
 BLOCK_WORDS = 20_000
 BLOCK_DOCS = 1_000
-#: Up to so many of a source's draws are split one by one; more take one normal draw.
+#: Up to so many of a source's draws are split one by one; of more, the number is drawn at once.
 SINGLE_DRAWS = 1_000
 
 
@@ -132,6 +130,40 @@ def taken_words(docs: DataFrame, *, weights: tuple[int, ...] = (1, 2, 3), max_re
             .select("doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.coalesce("copies", F.lit(0))).alias("taken"), "source"))
 
 
+def _hypergeometric(total: Column, marked: Column, drawn: Column, chance: Column) -> Column:
+    """How many of ``drawn`` out of ``total`` are marked, for a uniform ``chance``, by inversion.
+
+    Chances are taken relative to that of the likeliest number, each from its neighbour's.
+    Those more than 12 standard deviations away are below what a double can tell from 0.
+    """
+    total, marked, drawn = (c.cast("double") for c in (total, marked, drawn))
+    share = marked / total
+    reach = F.ceil(12 * F.sqrt(drawn * share * (1 - share) * (total - drawn) / F.greatest(total - 1, F.lit(1.0)))) + 12
+    mode = F.floor((drawn + 1) * (marked + 1) / (total + 2))
+    low = F.greatest(mode - reach, drawn + marked - total, F.lit(0.0)).cast("long")
+    high = F.least(mode + reach, marked, drawn).cast("long")
+    # up from k to k + 1
+    ratio = lambda k: (marked - k) * (drawn - k) / ((k + 1) * (total - marked - drawn + k + 1))
+
+    def side(count, step):
+        """The sum of the relative chances on one side of the mode."""
+        steps = F.when(count > 0, F.sequence(F.lit(1), count.cast("int"))).otherwise(F.array().cast("array<int>"))
+        return lambda start, more: F.aggregate(steps, start, lambda s, i: more(s, step(i)))
+
+    up = side(high - mode, lambda i: (ratio(mode + i - 1), mode + i))
+    down = side(mode - low, lambda i: (1 / ratio(mode - i), mode - i))
+    weigh = lambda s, x: F.struct((s["p"] * x[0]).alias("p"), (s["sum"] + s["p"] * x[0]).alias("sum"))
+    zero = F.struct(F.lit(1.0).alias("p"), F.lit(0.0).alias("sum"))
+    aim = chance * (1 + up(zero, weigh)["sum"] + down(zero, weigh)["sum"])
+    # walk from the mode upwards and then downwards until the chances passed reach the aim
+    walk = lambda s, x: F.struct((s["p"] * x[0]).alias("p"), (s["left"] - s["p"] * x[0]).alias("left"),
+                                 F.when((s["left"] > 0), x[1].cast("long")).otherwise(s["at"]).alias("at"))
+    begin = F.struct(F.lit(1.0).alias("p"), (aim - 1).alias("left"), mode.cast("long").alias("at"))
+    above = up(begin, walk)
+    below = lambda s: down(F.struct(F.lit(1.0).alias("p"), s["left"].alias("left"), s["at"].alias("at")), walk)
+    return F.transform(F.array(above), lambda s: F.when(s["left"] > 0, below(s)["at"]).otherwise(s["at"]))[0]
+
+
 def _split(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """(_source, ends): for every source, the running total of the draws that
     shards 0, 1, ... get. One row per node and level; a node's quotas are an
@@ -143,8 +175,8 @@ def _split(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
         def draw(state, source):
             """Take each of the source's draws with the chance (places left) / (draws
-            left). For many draws the number taken comes from the normal distribution
-            of the same mean and variance, within what is possible."""
+            left). Of many draws, the number taken comes from the hypergeometric
+            distribution, which is what those single steps add up to."""
             rest, need, n = state["rest"], state["need"], source["n"]
             chance = lambda *key: (F.pmod(F.xxhash64(F.lit(seed), F.lit(size), F.col("node"), *key), F.lit(1 << 40)) + 0.5) / float(1 << 40)
 
@@ -152,10 +184,7 @@ def _split(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
                 return F.struct((s["rest"] - 1).alias("rest"), (s["need"] - (chance(s["rest"]) * s["rest"] < s["need"]).cast("long")).alias("need"))
 
             steps = F.when(n > 0, F.sequence(F.lit(1), F.least(n, F.lit(SINGLE_DRAWS)).cast("int"))).otherwise(F.array().cast("array<int>"))
-            share = n / rest
-            spread = F.sqrt(need * share * (1 - share) * (rest - need) / F.greatest(rest - 1, F.lit(1)))
-            normal = F.sqrt(-2 * F.log(chance(rest))) * F.cos(2 * math.pi * chance(rest, F.lit(1)))
-            many = F.greatest(F.least(F.round(need * share + spread * normal).cast("long"), n, need), need - (rest - n), F.lit(0).cast("long"))
+            many = _hypergeometric(rest, n, need, chance(rest))
             return F.when(n > SINGLE_DRAWS, F.struct((rest - n).alias("rest"), (need - many).alias("need"))).otherwise(
                 F.aggregate(steps, F.struct(rest.alias("rest"), need.alias("need")), one))
 
