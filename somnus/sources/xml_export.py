@@ -33,13 +33,12 @@ def read_export(spark: SparkSession, path: str, subject_pattern: str = r"/(\d+)/
            .option("ignoreSurroundingSpaces", False).schema(_SCHEMA).load(path))
     df = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
                     F.monotonically_increasing_id().alias("_pos"))
-    # a file is read in blocks, each by one task; rows are numbered within their
-    # block and moved up by the blocks before it, so a large file needs no task of its own
-    blocks = df.groupBy("_file", "_block").agg(F.count("*").alias("_rows"))
+    # a file is read in blocks, each by one task that numbers its rows one after the other; a
+    # block's rows are moved up by the blocks before it, so they needn't be shuffled or sorted
+    blocks = df.groupBy("_file", "_block").agg(F.count("*").alias("_rows"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_file", "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    in_block = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_pos"))
-    df = df.withColumn("_place", in_block).join(blocks, ["_file", "_block"]).withColumn("record_seq", F.col("_place") + F.col("_before"))
+    blocks = blocks.select("_file", "_block", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    df = df.join(F.broadcast(blocks), ["_file", "_block"]).withColumn("record_seq", F.col("_pos") + F.col("_shift"))
 
     def from_path(pattern: str):
         return F.nullif(F.regexp_extract("_file", pattern, 1), F.lit("")).cast("bigint")
@@ -68,7 +67,7 @@ def convert_exports(records: DataFrame, folder: str) -> DataFrame:
     """Turn records of ``read_export`` into flat samples, one row per record with a
     valid start, and publish them under ``folder``.
 
-    ``samples_csv`` gets headed UTF-8 CSV with a folder per record type, and
+    ``samples_csv`` gets headed UTF-8 CSV, gzipped, with a folder per record type, and
     ``quarantine`` the records without a valid start, with the reason. ``records``
     holds what was read, so the XML is parsed once. Earlier output is replaced.
     """
@@ -84,6 +83,6 @@ def convert_exports(records: DataFrame, folder: str) -> DataFrame:
         "unit", F.col("source_name").alias("source"), "device")
     published = samples.select("record_type", F.col("ts_start").alias("timestamp_start"), F.col("ts_end").alias("timestamp_end"),
                                "duration_sec", F.col("value_raw").alias("value"), "unit", "source", "device")
-    (published.write.mode("overwrite").partitionBy("record_type").option("header", True).option("escape", '"')
+    (published.write.mode("overwrite").partitionBy("record_type").option("header", True).option("escape", '"').option("compression", "gzip")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{folder.rstrip('/')}/samples_csv"))
     return samples

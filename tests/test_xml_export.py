@@ -44,3 +44,11 @@ def test_read_export(spark):
     samples = {r.record_type: r for r in extract_samples(recs).collect()}
     assert samples["HKQuantityTypeIdentifierHeartRate"].ts_start == 1704146400.0
     assert samples["HKCategoryTypeIdentifierSleepAnalysis"].duration_sec == 3600.0
+
+
+def test_records_are_numbered_without_sorting_them(spark, tmp_path):
+    for name, values in {"a": "123", "b": "45"}.items():
+        (tmp_path / f"{name}.xml").write_text("<HealthData>" + "".join(f'<Record type="T" value="{v}"/>' for v in values) + "</HealthData>")
+    recs = read_export(spark, str(tmp_path))
+    assert "row_number" not in recs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.value, r.record_seq) for r in recs.collect()) == [("1", 1), ("2", 2), ("3", 3), ("4", 1), ("5", 2)]
