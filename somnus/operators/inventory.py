@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnus.functions import epoch_seconds
 from somnus.sources.records import (
-    MEASUREMENT_KEY, extract_samples, invalid_records, measurement_exports, samples_without_dedup,
+    MEASUREMENT_KEY, extract_samples, invalid_records, measurement_exports, parsed_records, tasks_for, with_local_time,
 )
 
 LATE_AFTER_SEC = 86400.0
@@ -73,26 +71,22 @@ def source_inventory(samples: DataFrame) -> DataFrame:
 def export_coverage(records: DataFrame, exports: DataFrame) -> DataFrame:
     """Per export: local date span and record count of its valid records,
     and how many of its measurements, repeats counted once, the subject's
-    previous export (by exported_at) also delivered. Measurement keys may hold
-    nulls, so the overlap is a null-safe semi-join."""
-    s = samples_without_dedup(records)
-    prev = Window.partitionBy("subject_id").orderBy("exported_at", "export_id")
-    ex = exports.select("export_id", "subject_id", "exported_at",
-                        F.lag("export_id").over(prev).alias("prev_export_id"))
-    per = s.groupBy("export_id").agg(
+    previous export (by exported_at) also delivered.
+
+    One exchange by measurement serves all steps, in tasks of a bounded size. A subject's
+    exports are numbered, so the previous one delivered a measurement if the
+    number before is there too."""
+    ex = exports.select("export_id", F.col("subject_id").alias("owner"), "exported_at",
+                        F.row_number().over(Window.partitionBy("subject_id").orderBy("exported_at", "export_id")).alias("place"))
+    key = ["owner", *[k for k in MEASUREMENT_KEY if k != "subject_id"]]
+    rows = parsed_records(records).join(ex.drop("exported_at"), "export_id").select(*key, "export_id", "place", "record_id")
+    each = rows.repartition(tasks_for(records), *key).distinct()
+    delivered = each.groupBy(*key, "export_id", "place").agg(F.count(F.lit(1)).alias("records"))
+    by_measurement = delivered.groupBy(*key).agg(F.collect_list(F.struct("export_id", "place", "records")).alias("exports"))
+    dated = with_local_time(by_measurement).select("local_date", F.col("exports.place").alias("places"), F.inline("exports"))
+    per = dated.withColumn("repeated", F.array_contains("places", F.col("place") - 1)).groupBy("export_id").agg(
         F.min("local_date").alias("first_date"), F.max("local_date").alias("last_date"),
-        F.count(F.lit(1)).alias("n_records"),
-    )
-    keys = [k for k in MEASUREMENT_KEY if k != "subject_id"]
-    mine = s.select("export_id", *keys).distinct().join(ex.select("export_id", "prev_export_id"), "export_id")
-    theirs = s.select(F.col("export_id").alias("_other"), *[F.col(k).alias(f"_{k}") for k in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys],
-                  F.col("prev_export_id") == F.col("_other"))
-    overlap = mine.join(theirs, cond, "left_semi").groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("overlap_records")
-    )
-    out = per.join(ex.drop("prev_export_id"), "export_id").join(overlap, "export_id", "left")
-    return out.select(
-        "export_id", "subject_id", "exported_at", "first_date", "last_date", F.col("n_records").cast("bigint"),
-        F.coalesce(F.col("overlap_records"), F.lit(0)).cast("bigint").alias("overlap_records"),
+        F.sum("records").alias("n_records"), F.count_if("repeated").alias("overlap_records"),
     )
+    return per.join(ex, "export_id").select(
+        "export_id", F.col("owner").alias("subject_id"), "exported_at", "first_date", "last_date", "n_records", "overlap_records")
