@@ -59,7 +59,7 @@ def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int =
     first = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = first.join(shared.select("node").distinct(), "node", "left_semi").select("doc_id")
     members = stored(docs.join(wanted, "doc_id", "left_semi")
-                     .mapInArrow(_full_sets(shingle_words), "node long, n long, p0 long, p1 long, p2 long, p3 long, shingles binary")
+                     .mapInArrow(_full_sets(shingle_words), "node long, n long, p0 long, p1 long, p2 long, p3 long, shingles array<long>")
                      .dropDuplicates(["node"]))
 
     # every node against the one of its signature that shares most
@@ -102,21 +102,14 @@ def _within_bound(pairs: DataFrame, members: DataFrame, percent: int) -> DataFra
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the similarity."""
-    x = members.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    y = members.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    """The pairs (a, b) whose shingle sets reach the similarity.
 
-    def check(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                common = int((y[at] == x).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
+    Spark compares them row by row: in batches for Python, both sides would hold
+    tens of MB of sets for every task."""
+    x, y = (members.select(F.col("node").alias(node), F.col("n").alias(f"{side}_n"), F.col("shingles").alias(side)) for node, side in ("ax", "by"))
+    common = F.size(F.array_intersect("x", "y"))
+    return (pairs.join(x, "a").join(y, "b")
+            .where(common * (100 + percent) >= (F.col("x_n") + F.col("y_n")) * percent).select("a", "b"))
 
 
 def _shared_signatures(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -200,7 +193,7 @@ def _full_sets(size: int):
                     parity.append(pa.array((total[bounds[1:]] ^ total[bounds[:-1]]).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_nodes(value, bounds)), pa.array(np.diff(bounds)), *parity,
-                     pa.array([value[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
+                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(value.view(np.int64)))],
                     ["node", "n", "p0", "p1", "p2", "p3", "shingles"])
 
     return run

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from somnus.llm.components import connected_components
-from somnus.llm.jaccard_join import similar_documents
+from somnus.llm.jaccard_join import _verified, similar_documents
 
 
 def shingle_set(text, size):
@@ -66,3 +66,13 @@ def test_chain_becomes_one_component(rows):
     chain = rows([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 101)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(chain).collect()}
     assert roots == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100}
+
+
+def test_pairs_are_compared_where_they_are_joined(spark):
+    """Two sets that share 9 of 11 parts. Sending both sets of every pair to Python took memory in each task."""
+    members = spark.sql("select node, 400L as n, sequence(node * 40L, node * 40L + 399L) as shingles from values (0L), (1L) as t(node)")
+    pairs = spark.createDataFrame([(0, 1)], "a long, b long")
+    links = _verified(pairs, members, 81)
+    assert [tuple(r) for r in links.collect()] == [(0, 1)]
+    assert _verified(pairs, members, 82).count() == 0
+    assert "InArrow" not in links._jdf.queryExecution().toString()
